@@ -81,10 +81,19 @@ def _at_level(fine: Column, level) -> Column:
 class PointIndex:
     """Points prepared for spatial joins: level-0 cells and per-level cell summaries."""
 
-    points: DataFrame  # group..., _pid, _plat, _plon, _cx, _cy (level 0)
-    summaries: DataFrame  # group..., _lvl, _cx, _cy, _blat0, _blat1, _blon0, _blon1, _rlat, _rlon
+    points: DataFrame  # group..., _pid, _plat, _plon, _cx, _cy, _pcx, _pcy (level 0)
+    summaries: DataFrame  # group..., _lvl, _cx, _cy, _pcx, _pcy, box, representative point
     group_cols: list
     small: bool
+    by_level: dict = None  # level -> summaries of that level, ready to join
+
+    def level(self, lvl: int) -> DataFrame:
+        if self.by_level is None:
+            self.by_level = {}
+        if lvl not in self.by_level:
+            s = self.summaries.where(F.col("_lvl") == lvl).drop("_lvl")
+            self.by_level[lvl] = self._maybe_broadcast(s)
+        return self.by_level[lvl]
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -187,13 +196,14 @@ def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: flo
     Each query carries a witness: the nearest representative point seen so far.
     Its distance is the upper bound; a cell is dropped when its lower bound
     (times the ratio) exceeds it.  The cell holding an exact nearest point is
-    never dropped in exact mode; in approximate mode the witness itself is
-    returned as a candidate, which bounds the answer by ratio times the minimum.
+    never dropped in exact mode.  The cell holding the witness point is never
+    dropped either, so in approximate mode the answer is at most the witness
+    distance, which is within the ratio of the minimum once the nearest
+    point's cell has been dropped.
     """
     g = index.group_cols
     qlat, qlon = F.col("_qlat"), F.col("_qlon")
     by_query = Window.partitionBy(*key)
-    witness_cols = ["_wd", "_wpid", "_wlat", "_wlon"]
     # Every query starts at the single root cell with no witness; only distance bounds select cells.
     cand = cand.select(
         *key,
@@ -204,34 +214,32 @@ def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: flo
         F.lit(None).cast("double").alias("_wlat"),
         F.lit(None).cast("double").alias("_wlon"),
     )
+    rep_d = planar_dist(qlat, qlon, F.col("_rlat"), F.col("_rlon"))
+    rep = F.struct(rep_d.alias("d"), F.col("_rpid").alias("pid"), F.col("_rlat").alias("lat"),
+                   F.col("_rlon").alias("lon"))
+    old = F.struct(F.col("_wd").alias("d"), F.col("_wpid").alias("pid"), F.col("_wlat").alias("lat"),
+                   F.col("_wlon").alias("lon"))
+    best = F.min_by(rep, rep_d).over(by_query)
+    # The carried witness is replaced when a representative of this level is nearer.
+    witness = F.when(F.col("_wd").isNull() | (best["d"] < F.col("_wd")), best).otherwise(old)
     for level in range(TOP_LEVEL - 1, 0, -1):
-        s = index.summaries.where(F.col("_lvl") == level).drop("_lvl")
-        j = cand.join(index._maybe_broadcast(s), [*g, "_pcx", "_pcy"], "inner")
-        rep_d = planar_dist(qlat, qlon, F.col("_rlat"), F.col("_rlon"))
-        rep = F.struct(rep_d.alias("d"), F.col("_rpid").alias("pid"), F.col("_rlat").alias("lat"),
-                       F.col("_rlon").alias("lon"))
-        j = j.withColumn("_best", F.min_by(rep, rep_d).over(by_query))
-        better = F.col("_wd").isNull() | (F.col("_best.d") < F.col("_wd"))
-        j = j.select(
-            *key, "_cx", "_cy", "_blat0", "_blat1", "_blon0", "_blon1",
-            F.when(better, F.col("_best.d")).otherwise(F.col("_wd")).alias("_wd"),
-            F.when(better, F.col("_best.pid")).otherwise(F.col("_wpid")).alias("_wpid"),
-            F.when(better, F.col("_best.lat")).otherwise(F.col("_wlat")).alias("_wlat"),
-            F.when(better, F.col("_best.lon")).otherwise(F.col("_wlon")).alias("_wlon"),
+        j = cand.join(index.level(level), [*g, "_pcx", "_pcy"], "inner").select(
+            *key, "_cx", "_cy", _box_lower_bound(qlat, qlon).alias("_lb"), witness.alias("_w")
+        )
+        # The cell holding the witness point always survives, so the witness reaches the last level.
+        holds_witness = (F.col("_cx") == _at_level(lat_cell(F.col("_w.lat")), level)) & (
+            F.col("_cy") == _at_level(lon_cell(F.col("_w.lon")), level)
         )
-        keep = j.where(_box_lower_bound(qlat, qlon) * F.lit(approx_ratio) <= F.col("_wd"))
         # The surviving cells become the parents of the next, finer level.
-        cand = keep.select(*key, F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"), *witness_cols)
+        cand = j.where((F.col("_lb") * F.lit(approx_ratio) <= F.col("_w.d")) | holds_witness).select(
+            *key, F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"),
+            F.col("_w.d").alias("_wd"), F.col("_w.pid").alias("_wpid"),
+            F.col("_w.lat").alias("_wlat"), F.col("_w.lon").alias("_wlon"),
+        )
     pts = index._maybe_broadcast(index.points)
     pairs = cand.join(pts, [*g, "_pcx", "_pcy"], "inner").select(
         *key, "_pid", "_plat", "_plon", planar_dist(qlat, qlon, F.col("_plat"), F.col("_plon")).alias("planar_dist")
     )
-    if approx_ratio > 1.0:
-        witness = cand.select(
-            *key, F.col("_wpid").alias("_pid"), F.col("_wlat").alias("_plat"), F.col("_wlon").alias("_plon"),
-            F.col("_wd").alias("planar_dist"),
-        ).where(F.col("_pid").isNotNull()).dropDuplicates(key)
-        pairs = pairs.unionByName(witness)
     return pairs
 
 
