@@ -11,18 +11,24 @@ Two distances are used:
 * ground distance in metres on the WGS84 ellipsoid; it gates visits.  Short
   lines (under 2.5 km, away from the poles) use a closed-form local
   ellipsoid formula that agrees with the exact geodesic to well under a
-  millimetre; longer lines run Vincenty's inverse iteration inside one
-  ``aggregate`` expression.  Nearly antipodal pairs, where Vincenty does not
-  converge, give null.
+  millimetre; longer lines run Vincenty's inverse iteration, vectorized over
+  Arrow batches (``with_ground_metres``).  Nearly antipodal pairs, where
+  Vincenty does not converge, give null.
 """
 
 import math
+import sys
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .numbers import PLAIN_DECIMAL, parse_number
 
+# The vectorized solver runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # WGS84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -67,88 +73,84 @@ def short_line_metres(lat1, lon1, lat2, lon2) -> Column:
     return F.sqrt(north * north + east * east)
 
 
-def _reduced_lat(lat) -> Column:
-    return F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(_c(lat))))
-
-
-def _vincenty_terms(lam, su1, cu1, su2, cu2):
-    sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-    t1 = cu2 * sin_lam
-    t2 = cu1 * su2 - su1 * cu2 * cos_lam
-    sin_sigma = F.sqrt(t1 * t1 + t2 * t2)
-    cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-    sigma = F.atan2(sin_sigma, cos_sigma)
-    sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_sigma)
-    cos2_alpha = F.lit(1.0) - sin_alpha * sin_alpha
-    cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(
-        cos_sigma - F.lit(2.0) * su1 * su2 / cos2_alpha
-    )
-    return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
-
-
-def vincenty_metres(lat1, lon1, lat2, lon2) -> Column:
-    """Vincenty's inverse method on WGS84; null when the iteration does not converge."""
-    f = F.lit(WGS84_F)
-    big_l = _wrapped_dlon_rad(lon1, lon2)
-    u1, u2 = _reduced_lat(lat1), _reduced_lat(lat2)
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-    inputs = F.struct(
-        big_l.alias("L"), su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2")
-    )
-
-    def step(acc, _i):
-        p = acc["p"]
-        lam = acc["lam"]
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = _vincenty_terms(
-            lam, p["su1"], p["cu1"], p["su2"], p["cu2"]
-        )
-        c = f / 16.0 * cos2_alpha * (F.lit(4.0) + f * (F.lit(4.0) - F.lit(3.0) * cos2_alpha))
-        nxt = p["L"] + (F.lit(1.0) - c) * f * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm))
-        )
-        moved = F.struct(
-            p.alias("p"),
-            nxt.alias("lam"),
-            ((F.abs(nxt - lam) < VINCENTY_TOLERANCE) | (sin_sigma == 0)).alias("done"),
-        )
-        return F.when(acc["done"], acc).otherwise(moved)
-
-    def finish(acc):
-        p = acc["p"]
-        sin_sigma, cos_sigma, sigma, _sin_alpha, cos2_alpha, cos_2sm = _vincenty_terms(
-            acc["lam"], p["su1"], p["cu1"], p["su2"], p["cu2"]
-        )
-        u2sq = cos2_alpha * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
-        big_a = F.lit(1.0) + u2sq / 16384.0 * (
-            F.lit(4096.0) + u2sq * (F.lit(-768.0) + u2sq * (F.lit(320.0) - F.lit(175.0) * u2sq))
-        )
-        big_b = u2sq / 1024.0 * (F.lit(256.0) + u2sq * (F.lit(-128.0) + u2sq * (F.lit(74.0) - F.lit(47.0) * u2sq)))
-        d_sigma = big_b * sin_sigma * (
-            cos_2sm
-            + big_b / 4.0 * (
-                cos_sigma * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm)
-                - big_b / 6.0 * cos_2sm
-                * (F.lit(-3.0) + F.lit(4.0) * sin_sigma * sin_sigma)
-                * (F.lit(-3.0) + F.lit(4.0) * cos_2sm * cos_2sm)
-            )
-        )
-        s = F.lit(WGS84_B) * big_a * (sigma - d_sigma)
-        return F.when(sin_sigma == 0, F.lit(0.0)).when(acc["done"], s)
-
-    init = F.struct(inputs.alias("p"), big_l.alias("lam"), F.lit(False).alias("done"))
-    # The whole iteration and the closing formula live in one aggregate, so the plan stays small.
-    return F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step, finish)
-
-
-def geodesic_metres(lat1, lon1, lat2, lon2) -> Column:
-    """Ground distance in metres on WGS84; short lines take the closed form, the rest iterate."""
-    short = short_line_metres(lat1, lon1, lat2, lon2)
-    near_pole = (F.abs(_c(lat1)) > SHORT_LINE_MAX_ABS_LAT) | (F.abs(_c(lat2)) > SHORT_LINE_MAX_ABS_LAT)
-    return (
-        F.when((_c(lat1) == _c(lat2)) & (_c(lon1) == _c(lon2)), F.lit(0.0))
-        .when(~near_pole & (short < SHORT_LINE_MAX_M), short)
-        .otherwise(vincenty_metres(lat1, lon1, lat2, lon2))
-    )
+def vincenty_numpy(lat1, lon1, lat2, lon2, iterations: int = VINCENTY_ITERATIONS):
+    """Vincenty's inverse method on WGS84 over NumPy arrays; NaN where it does not converge."""
+    import numpy as np
+
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    phi1, phi2 = np.radians(lat1), np.radians(lat2)
+    big_l = np.radians(lon2 - lon1)
+    big_l = (big_l + np.pi) % (2 * np.pi) - np.pi
+    u1, u2 = np.arctan((1 - f) * np.tan(phi1)), np.arctan((1 - f) * np.tan(phi2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    done = np.zeros(lam.shape, dtype=bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(iterations):
+            sin_lam, cos_lam = np.sin(lam), np.cos(lam)
+            sin_sigma = np.hypot(cu2 * sin_lam, cu1 * su2 - su1 * cu2 * cos_lam)
+            cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
+            sigma = np.arctan2(sin_sigma, cos_sigma)
+            sin_alpha = np.where(sin_sigma == 0, 0.0, cu1 * cu2 * sin_lam / sin_sigma)
+            cos2_alpha = 1 - sin_alpha**2
+            cos_2sm = np.where(cos2_alpha == 0, 0.0, cos_sigma - 2 * su1 * su2 / cos2_alpha)
+            c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+            nxt = big_l + (1 - c) * f * sin_alpha * (sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm**2)))
+            converged = (np.abs(nxt - lam) < VINCENTY_TOLERANCE) | (sin_sigma == 0)
+            lam = np.where(done, lam, nxt)
+            done |= converged
+            if done.all():
+                break
+        sin_lam, cos_lam = np.sin(lam), np.cos(lam)
+        sin_sigma = np.hypot(cu2 * sin_lam, cu1 * su2 - su1 * cu2 * cos_lam)
+        cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
+        sigma = np.arctan2(sin_sigma, cos_sigma)
+        sin_alpha = np.where(sin_sigma == 0, 0.0, cu1 * cu2 * sin_lam / sin_sigma)
+        cos2_alpha = 1 - sin_alpha**2
+        cos_2sm = np.where(cos2_alpha == 0, 0.0, cos_sigma - 2 * su1 * su2 / cos2_alpha)
+        u2sq = cos2_alpha * (a * a - b * b) / (b * b)
+        big_a = 1 + u2sq / 16384 * (4096 + u2sq * (-768 + u2sq * (320 - 175 * u2sq)))
+        big_b = u2sq / 1024 * (256 + u2sq * (-128 + u2sq * (74 - 47 * u2sq)))
+        d_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4 * (cos_sigma * (-1 + 2 * cos_2sm**2)
+                                                              - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma**2) * (-3 + 4 * cos_2sm**2)))
+        s = b * big_a * (sigma - d_sigma)
+    return np.where(sin_sigma == 0, 0.0, np.where(done, s, np.nan))
+
+
+def _vincenty_batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    out = vincenty_numpy(lat1.to_numpy(float), lon1.to_numpy(float), lat2.to_numpy(float), lon2.to_numpy(float))
+    return pd.Series(out).where(~pd.isna(out), None)
+
+
+_UDFS = {}
+
+
+def _vincenty_udf(*cols) -> Column:
+    if "vincenty" not in _UDFS:
+        _UDFS["vincenty"] = F.pandas_udf(_vincenty_batch, "double")
+    return _UDFS["vincenty"](*cols)
+
+
+def with_ground_metres(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "metres") -> DataFrame:
+    """Adds ``out``: ground distance in metres on WGS84 between two positions of each row.
+
+    Short lines (under 2.5 km, away from the poles) take the closed-form local
+    ellipsoid formula inside generated code.  Only the remaining rows (long
+    lines, which are rare among nearest matches) are sent, in Arrow batches, to
+    a vectorized Vincenty solver; the two parts share the upstream plan and
+    are combined with a union.  Nearly antipodal pairs, where Vincenty does not
+    converge, get null.
+    """
+    a1, o1, a2, o2 = _c(lat1), _c(lon1), _c(lat2), _c(lon2)
+    short = short_line_metres(a1, o1, a2, o2)
+    near_pole = (F.abs(a1) > SHORT_LINE_MAX_ABS_LAT) | (F.abs(a2) > SHORT_LINE_MAX_ABS_LAT)
+    known = a1.isNotNull() & o1.isNotNull() & a2.isNotNull() & o2.isNotNull()
+    closed = F.when((a1 == a2) & (o1 == o2), F.lit(0.0)).when(~near_pole & (short < SHORT_LINE_MAX_M), short)
+    flagged = df.select("*", closed.alias("_gm_closed"), (known & closed.isNull()).alias("_gm_long"))
+    keep = [c for c in df.columns if c != out]
+    near = flagged.where(~F.col("_gm_long")).select(*keep, F.col("_gm_closed").alias(out))
+    far = flagged.where(F.col("_gm_long")).select(*keep, _vincenty_udf(a1, o1, a2, o2).alias(out))
+    return near.unionByName(far)
 
 
 def metres_to_degrees_bound(metres, lat) -> Column:
@@ -214,8 +216,7 @@ __all__ = [
     "PLAIN_DECIMAL",
     "planar_dist",
     "short_line_metres",
-    "vincenty_metres",
-    "geodesic_metres",
+    "with_ground_metres",
     "metres_to_degrees_bound",
     "wkt_lat",
     "wkt_lon",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import geodesic_metres, metres_to_degrees_bound, parse_fix_time
+from ..functions.geo import metres_to_degrees_bound, parse_fix_time, with_ground_metres
 from . import ordered, spatial
 
 GATE_SLACK_M = 3.0
@@ -43,7 +43,7 @@ def nearest_places(fixes: DataFrame, places: DataFrame, index: spatial.PointInde
 
 
 def with_metres(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("metres", geodesic_metres("fix_lat", "fix_lon", "poi_lat", "poi_lon"))
+    return with_ground_metres(pairs, "fix_lat", "fix_lon", "poi_lat", "poi_lon", "metres")
 
 
 def _gate(pairs: DataFrame, slack_m: float) -> DataFrame:
@@ -79,14 +79,14 @@ def detect_geodesic(fixes: DataFrame, places: DataFrame, slack_m: float = GATE_S
     fixes = _can_visit(fixes, slack_m)
     positions = fixes.groupBy("fix_lat", "fix_lon").agg(F.max("accuracy").alias("_acc"))
     nn = spatial.nearest(positions, index, "fix_lat", "fix_lon")
-    bound = nn.groupBy("fix_lat", "fix_lon").agg(
-        F.min(geodesic_metres("fix_lat", "fix_lon", "_plat", "_plon")).alias("_m0")
+    bound = with_ground_metres(nn, "fix_lat", "fix_lon", "_plat", "_plon", "_m").groupBy("fix_lat", "fix_lon").agg(
+        F.min("_m").alias("_m0")
     )
     positions = positions.join(bound, ["fix_lat", "fix_lon"], "inner")
     reach_m = F.least(F.col("_acc") + F.lit(slack_m), F.col("_m0")) + F.lit(2 * TIE_TOLERANCE_M)
     positions = positions.withColumn("_rdeg", metres_to_degrees_bound(reach_m, F.col("fix_lat")))
     cands = spatial.within(positions.select("fix_lat", "fix_lon", "_rdeg"), index, "fix_lat", "fix_lon", F.col("_rdeg"))
-    cands = cands.withColumn("metres", geodesic_metres("fix_lat", "fix_lon", "_plat", "_plon"))
+    cands = with_ground_metres(cands, "fix_lat", "fix_lon", "_plat", "_plon", "metres")
     w = Window.partitionBy("fix_lat", "fix_lon")
     best = cands.withColumn("_min", F.min("metres").over(w)).where(
         F.col("metres") < F.col("_min") + F.lit(TIE_TOLERANCE_M)

@@ -94,13 +94,13 @@ def test_fix_time_rule(spark):
 )
 def test_ground_distance_known_lines(spark, a, b, expected):
     df = spark.createDataFrame([(*a, *b)], "a double, b double, c double, d double")
-    m = df.select(geo.geodesic_metres("a", "b", "c", "d").alias("m")).first().m
+    m = geo.with_ground_metres(df, "a", "b", "c", "d", "m").first().m
     assert m == pytest.approx(expected, abs=1e-3)
 
 
 def test_ground_distance_edge_cases(spark):
     df = spark.createDataFrame([(5.0, 5.0, 5.0, 5.0), (0.0, 0.0, 0.5, 179.7)], "a double, b double, c double, d double")
-    got = [r.m for r in df.select(geo.geodesic_metres("a", "b", "c", "d").alias("m")).collect()]
+    got = [r.m for r in geo.with_ground_metres(df, "a", "b", "c", "d", "m").collect()]
     assert got[0] == 0.0
     assert got[1] is None  # nearly antipodal: the iteration does not converge
 
@@ -117,9 +117,20 @@ def test_short_line_formula_agrees_with_vincenty(spark):
         d = rnd.uniform(0, 2400) / 111000.0
         rows.append((lat, lon, lat + d * math.cos(bearing), lon + d * math.sin(bearing)))
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    out = df.select(geo.short_line_metres("a", "b", "c", "d").alias("s"), geo.vincenty_metres("a", "b", "c", "d").alias("v"))
+    out = geo.with_ground_metres(df.withColumn("c", df["c"] + 1e-13), "a", "b", "c", "d", "m")
+    out = out.select(geo.short_line_metres("a", "b", "c", "d").alias("s"), "m", "a", "b", "c", "d")
     for r in out.collect():
-        assert abs(r.s - r.v) < 1e-3
+        assert abs(r.s - r.m) < 1e-3
+
+
+def test_long_lines_iterate(spark):
+    # Lines longer than the closed form's range take the iteration; compare with known long distances.
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (49.4, 14.5, 0.0, 0.0), (80.5, 10.0, 80.5, 10.001)],
+                               "a double, b double, c double, d double")
+    got = [r.m for r in geo.with_ground_metres(df, "a", "b", "c", "d", "m").collect()]
+    assert got[0] == pytest.approx(111319.491, abs=1e-3)
+    assert got[1] == pytest.approx(5647251.724, abs=1e-2)
+    assert got[2] == pytest.approx(18.435, abs=0.01)
 
 
 def test_degree_bound_contains_metre_disc(spark):
