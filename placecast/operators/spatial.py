@@ -85,15 +85,22 @@ class PointIndex:
     summaries: DataFrame  # group..., _lvl, _cx, _cy, _pcx, _pcy, box, representative point
     group_cols: list
     small: bool
-    by_level: dict = None  # level -> summaries of that level, ready to join
+    by_level: dict = None  # shared (possibly broadcast) tables, built once
 
-    def level(self, lvl: int) -> DataFrame:
+    def all_levels(self) -> DataFrame:
+        """Summaries of every level in one table (joined on ``_lvl``), so one broadcast serves all levels."""
+        return self._shared("summaries", self.summaries)
+
+    def point_table(self) -> DataFrame:
+        """The points, broadcast when small; every use shares the same exchange."""
+        return self._shared("points", self.points)
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
         if self.by_level is None:
             self.by_level = {}
-        if lvl not in self.by_level:
-            s = self.summaries.where(F.col("_lvl") == lvl).drop("_lvl")
-            self.by_level[lvl] = self._maybe_broadcast(s)
-        return self.by_level[lvl]
+        if name not in self.by_level:
+            self.by_level[name] = self._maybe_broadcast(df)
+        return self.by_level[name]
 
     def _maybe_broadcast(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -168,9 +175,16 @@ def _block_margin(qlat: Column, qlon: Column, level: int) -> Column:
 
 
 def _probe_block(cand: DataFrame, index: PointIndex, level: int) -> DataFrame:
-    """Candidates of each query among the points of its 3 x 3 block of level cells (left join keeps empty blocks)."""
+    """Candidates of each query among the points of its 3 x 3 block of level cells (left join keeps empty blocks).
+
+    Points carry their level-0 cell (``_cx, _cy``) and level-1 cell (``_pcx, _pcy``), so both fast
+    levels join the same (broadcast) point table.
+    """
+    if level not in (0, 1):
+        raise ValueError("block probes use level 0 or 1")
     g = index.group_cols
     qlat, qlon = F.col("_qlat"), F.col("_qlon")
+    kx, ky = ("_cx", "_cy") if level == 0 else ("_pcx", "_pcy")
     q = cand.select(
         "*",
         _at_level(lat_cell(qlat), level).alias("_qcx"),
@@ -178,14 +192,11 @@ def _probe_block(cand: DataFrame, index: PointIndex, level: int) -> DataFrame:
         F.explode(_block()).alias("_b"),
     ).select(
         *cand.columns,
-        (F.col("_qcx") + F.col("_b.i")).alias("_cx"),
-        (F.col("_qcy") + F.col("_b.j")).alias("_cy"),
-    )
-    pts = index.points.select(
-        *g, "_pid", "_plat", "_plon",
-        _at_level(F.col("_cx"), level).alias("_cx"), _at_level(F.col("_cy"), level).alias("_cy"),
+        (F.col("_qcx") + F.col("_b.i")).alias(kx),
+        (F.col("_qcy") + F.col("_b.j")).alias(ky),
     )
-    return q.join(index._maybe_broadcast(pts), [*g, "_cx", "_cy"], "left").withColumn(
+    other = ["_pcx", "_pcy"] if level == 0 else ["_cx", "_cy"]
+    return q.join(index.point_table(), [*g, kx, ky], "left").drop(*other).withColumn(
         "planar_dist", planar_dist(qlat, qlon, F.col("_plat"), F.col("_plon"))
     )
 
@@ -223,7 +234,7 @@ def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: flo
     # The carried witness is replaced when a representative of this level is nearer.
     witness = F.when(F.col("_wd").isNull() | (best["d"] < F.col("_wd")), best).otherwise(old)
     for level in range(TOP_LEVEL - 1, 0, -1):
-        j = cand.join(index.level(level), [*g, "_pcx", "_pcy"], "inner").select(
+        j = cand.withColumn("_lvl", F.lit(level)).join(index.all_levels(), [*g, "_lvl", "_pcx", "_pcy"], "inner").select(
             *key, "_cx", "_cy", _box_lower_bound(qlat, qlon).alias("_lb"), witness.alias("_w")
         )
         # The cell holding the witness point always survives, so the witness reaches the last level.
@@ -236,8 +247,7 @@ def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: flo
             F.col("_w.d").alias("_wd"), F.col("_w.pid").alias("_wpid"),
             F.col("_w.lat").alias("_wlat"), F.col("_w.lon").alias("_wlon"),
         )
-    pts = index._maybe_broadcast(index.points)
-    pairs = cand.join(pts, [*g, "_pcx", "_pcy"], "inner").select(
+    pairs = cand.join(index.point_table(), [*g, "_pcx", "_pcy"], "inner").select(
         *key, "_pid", "_plat", "_plon", planar_dist(qlat, qlon, F.col("_plat"), F.col("_plon")).alias("planar_dist")
     )
     return pairs
