@@ -99,7 +99,8 @@ WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
 
 VALIDATE_UPLOAD_BATCHES_SQL = """
 WITH parsed AS (
-  SELECT batch_id, payload, json_valid(payload) AS valid FROM upload_batches
+  SELECT batch_id, CASE WHEN json_valid(payload) THEN payload END AS payload, json_valid(payload) AS valid
+  FROM upload_batches
 ), typed AS (
   SELECT batch_id,
          CASE WHEN valid AND json_type(payload) = 'ARRAY' THEN
