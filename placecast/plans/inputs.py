@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fixes, osm, visits
+from ..operators import fixes, osm, ratings, visits
 from ..sources import tables
 from ..sources.stages import cut_lineage
 
@@ -84,3 +84,8 @@ class Inputs:
     @cached_property
     def visit_counts(self) -> DataFrame:
         return visits.counts_by_name(self.visits)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Item dictionary of the catalog (dense ids in name byte order), written once per run."""
+        return cut_lineage(ratings.item_dictionary(self.catalog), "items")

@@ -55,7 +55,7 @@ class TrainedModel:
 
 def train_from(inp: Inputs, seed: int = 0) -> TrainedModel:
     """Train on the inputs' rating table; the table is written first so ALS never re-runs matching."""
-    items = cut_lineage(ratings.item_dictionary(inp.catalog), "items")
+    items = inp.items
     counts = inp.visit_counts
     rating_rows = cut_lineage(ratings.rating_table(items, counts), "ratings")
     return TrainedModel(ratings.train(rating_rows, seed), items, rating_rows, counts)
@@ -102,20 +102,19 @@ def item_dictionary(spark: SparkSession, base_dir: str, out_path: str | None = N
 def rating_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shared user's rating of every item (visit count, 0 when never visited)."""
     inp = Inputs(spark, base_dir)
-    return ratings.rating_table(ratings.item_dictionary(inp.catalog), inp.visit_counts)
+    return ratings.rating_table(inp.items, inp.visit_counts)
 
 
 def top_places(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The k most visited place names."""
     inp = Inputs(spark, base_dir)
-    return ratings.top_places(ratings.item_dictionary(inp.catalog), inp.visit_counts, k)
+    return ratings.top_places(inp.items, inp.visit_counts, k)
 
 
 def unvisited_places(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items no fix ever visited, with their branch counts."""
     inp = Inputs(spark, base_dir)
-    items = ratings.item_dictionary(inp.catalog)
-    return ratings.unvisited(items, inp.visit_counts, osm.distinct_names(inp.pois))
+    return ratings.unvisited(inp.items, inp.visit_counts, osm.distinct_names(inp.pois))
 
 
 def train_als_single_user(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
@@ -183,7 +182,7 @@ class DeviceModel:
 
 def device_model(inp: Inputs, seed: int = 0) -> DeviceModel:
     """Device ids are 64-bit, so each device gets a dense model user index first."""
-    items = ratings.item_dictionary(inp.catalog)
+    items = inp.items
     per_device = visits.counts_by_device(inp.visits, inp.raw_fixes)
     devices = ordered.dense_index(per_device.select("device_id").distinct(), ["device_id"], out="user_idx")
     rows = per_device.join(devices, "device_id").join(items, "name").select(
