@@ -216,10 +216,12 @@ def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: flo
     qlat, qlon = F.col("_qlat"), F.col("_qlon")
     by_query = Window.partitionBy(*key)
     # Every query starts at the single root cell with no witness; only distance bounds select cells.
+    # The root cell is computed from the (clamped) position rather than written as a constant, so the
+    # first step stays a hash join on cell keys; it is the same single cell for every query.
     cand = cand.select(
         *key,
-        F.lit(0).cast("long").alias("_pcx"),
-        F.lit(0).cast("long").alias("_pcy"),
+        _at_level(lat_cell(qlat), TOP_LEVEL).alias("_pcx"),
+        _at_level(lon_cell(qlon), TOP_LEVEL).alias("_pcy"),
         F.lit(None).cast("double").alias("_wd"),
         F.lit(None).cast("long").alias("_wpid"),
         F.lit(None).cast("double").alias("_wlat"),

@@ -135,7 +135,9 @@ def hourly_counts(fixes: DataFrame) -> DataFrame:
     timed = fixes.select("device_id", parse_fix_time("timestamp").alias("fix_time")).where(
         F.col("device_id").isNotNull() & F.col("fix_time").isNotNull()
     )
-    return timed.groupBy("device_id", F.date_trunc("hour", "fix_time").alias("hour_start")).agg(
+    # Hour starts are UTC hours whatever the session time zone is.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fix_time") / 3600) * 3600)
+    return timed.groupBy("device_id", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_fixes")
     )
 
