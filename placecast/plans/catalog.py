@@ -8,7 +8,7 @@ from ..operators import osm
 from ..sources.stages import materialize, new_run_dir
 from .inputs import Inputs
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL stating each report (DuckDB dialect, used by the tests)
 # POI rule lists, as in placecast.functions.poi.
 _AMENITIES = (
     "'arts_centre','bar','biergarten','cafe','casino','cinema','community_centre','conference_centre',"

@@ -9,7 +9,7 @@ from ..operators import approx, fixes, ingest
 from ..sources.stages import new_run_dir, path_exists, write_table
 from .inputs import Inputs
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL stating each report (DuckDB dialect, used by the tests)
 # The number rule in SQL: trimmed text that is a plain decimal, else NULL.
 _NUM_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

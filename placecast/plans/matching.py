@@ -11,7 +11,7 @@ from .catalog import CATALOG_SQL, POI_NODES_SQL, poi_columns_sql
 from .fix_store import number_sql, fix_time_sql
 from .inputs import Inputs
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL stating each report (DuckDB dialect, used by the tests)
 _FIXES_SQL = f"""
 SELECT * FROM (
   SELECT id AS fix_id, {number_sql('latitude')} AS fix_lat, {number_sql('longitude')} AS fix_lon,

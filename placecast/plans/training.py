@@ -15,7 +15,7 @@ from .matching import VISIT_COUNTS_SQL
 
 log = logging.getLogger(__name__)
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- SQL stating each report (DuckDB dialect, used by the tests)
 ITEM_DICTIONARY_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY encode(name)) - 1 AS INTEGER) AS item_id, name
 FROM (SELECT DISTINCT name FROM ({CATALOG_SQL}))
