@@ -63,3 +63,12 @@ def test_centroid(spark, base):
     import json
 
     assert [e["product"] for e in json.loads(body)] == [0, 3, 4]
+
+
+def test_catalog_with_way_tags_inherits_missing_keys(spark, base):
+    rows = {r.poi_id: (r.name, r.tags.get("shop")) for r in catalog.poi_catalog_with_way_tags(spark, base).collect()}
+    # Node 7 has no tags and node 8 is a bench; both inherit shop=mall from way 100 (node 7 also its name).
+    assert rows[7] == ("Mall", "mall")
+    assert rows[8] == ("Seat", "mall")
+    assert rows[5] == ("Chain", "no")  # a node's own value wins over the way's
+    assert {1, 2, 3, 4, 6}.issubset(rows) and 9 not in rows
