@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
@@ -119,8 +119,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     keys = cut_lineage(keys, "keys")
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
-    candidates = keys.join(buckets, "key").where("id <> first").select("id", "first").distinct()
-    clusters = components(candidates, "id", "first")
+    shared_by = keys.join(buckets, "key").select("id", "first").distinct()
+    # A text and the firsts of its buckets belong together: one link from each of them to the smallest says the same.
+    lowest = F.min("first").over(Window.partitionBy("id"))
+    starred = cut_lineage(shared_by.withColumn("lowest", lowest), "candidates")
+    candidates = starred.select("id", "lowest").union(starred.select("first", "lowest")).distinct()
+    clusters = components(candidates, "id", "lowest")
 
     # A cluster of n texts is dealt to about n / max(_BLOCK, 1.5 * sqrt(n)) blocks; every two blocks meet in one task.
     sizes = clusters.groupBy("component").agg(F.count("node").alias("n"))
@@ -167,6 +171,9 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group: that with the smallest doc_id. Rows without a doc_id stay."""
+    """One document of each group: that with the smallest doc_id.
+
+    Rows without a doc_id stay; rows that share one stay or go together.
+    """
     dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
