@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a membership filter: 8 MB, whatever the number of keys.
 FILTER_BITS = 1 << 26
+_PART_WORDS = 1 << 14
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -77,20 +79,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 def membership_filter(keys: DataFrame, key: str) -> np.ndarray:
     """A fixed-size bit table in which the bit of every (well mixed) 64-bit key is set.
 
-    Spark folds the keys into at most ``FILTER_BITS / 64`` words, so what reaches
-    the driver has a fixed bound.  A key that is not in the table may pass by
+    The executors fold the keys into parts of the table, so what reaches the driver
+    has a fixed bound.  A key that is not in the table may pass by
     chance; callers settle such cases by an exact join afterwards.
     """
     bit = F.pmod(F.col(key), F.lit(FILTER_BITS))
+    word = F.shiftright("bit", 6)
     words = (
-        keys.select(bit.alias("bit"))
-        .groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
+        keys.select(bit.alias("bit")).groupBy(word.alias("word"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("bit", F.lit(64)).cast("int"))).alias("bits"))
-        .toPandas()
+        .withColumn("part", F.floor(F.col("word") / _PART_WORDS).cast("int"))
     )
-    table = np.zeros(FILTER_BITS // 64, np.uint64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    return table
+
+    def join_words(group: pd.DataFrame) -> pd.DataFrame:
+        part = np.zeros(_PART_WORDS, np.int64)
+        part[group["word"].to_numpy() % _PART_WORDS] = group["bits"]
+        return pd.DataFrame({"part": group["part"].iloc[:1], "bits": [part.tobytes()]})
+
+    table = np.zeros((FILTER_BITS // 64 // _PART_WORDS, _PART_WORDS), np.uint64)
+    for row in words.groupBy("part").applyInPandas(join_words, "part int, bits binary").collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint64)
+    return table.ravel()
 
 
 def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:

@@ -67,11 +67,13 @@ class Suffixes:
         return {"at": at, "window": window.view(np.int64), "whole": whole, "cell": cell.view(np.int64)}
 
     def steps(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every STEP-th position of the wanted cells, counted from the last; its cell; a key of the STEP - 1 positions before it."""
+        """Every STEP-th position of the wanted cells, counted from the last; its cell; a key of what the windows before it share."""
         count = (self.last[wanted] - self.before[wanted] - 1) // STEP + 1
         cell = np.repeat(np.flatnonzero(wanted), count)
-        number = np.arange(len(cell)) - np.repeat(np.cumsum(count) - count, count)
-        return self.last[cell] - number * STEP, cell, mix(self.key[cell] + (number + 1).astype(np.uint64))
+        at = self.last[cell] - (np.arange(len(cell)) - np.repeat(np.cumsum(count) - count, count)) * STEP
+        near = at < self.windows + STEP - 1
+        at, cell = at[near], cell[near]
+        return at, cell, self.hashes.of(at, at + self.length - STEP)
 
 
 def _each_text(docs: DataFrame, length: int, rows_of, schema: str) -> DataFrame:
@@ -98,11 +100,15 @@ def _each_text(docs: DataFrame, length: int, rows_of, schema: str) -> DataFrame:
     return docs.where(F.octet_length("text") >= length).mapInPandas(run, schema)
 
 
-def _compare(rows: DataFrame, name: str) -> DataFrame:
-    """Store the rows with ``again``: whether their window also starts anywhere else."""
+def _compare(rows: DataFrame) -> DataFrame:
+    """Add ``again``: whether the row's window also starts anywhere else. ``rows`` is read twice."""
     repeated = rows.where("whole").groupBy("window").agg(F.count("id").alias("n")).where("n > 1").select("window", F.lit(True).alias("again"))
     again = F.col("whole") & F.col("again").isNotNull()
-    return cut_lineage(rows.join(repeated, "window", "left").select("id", "at", "cell", again.alias("again")), name)
+    return rows.join(repeated, "window", "left").withColumn("again", again).drop("window", "whole")
+
+
+def _repeated_cells(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cell").agg(F.count("cell").alias("n")).where("n > 1")
 
 
 def _open_cells(rows: DataFrame, length: int) -> DataFrame:
@@ -127,34 +133,38 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 2 * WIDTH + GRAM:
         raise ValueError(f"strings must have at least {2 * WIDTH + GRAM} bytes")
     share = docs.sparkSession.sparkContext.broadcast
+    def store(rows_of) -> DataFrame:
+        return cut_lineage(_each_text(docs, length, rows_of, _ROWS), "suffixes")
+
     keys = _each_text(docs, length, lambda s: {"cell": s.key.view(np.int64)}, "id long, cell long")
-    keys = keys.groupBy("cell").agg(F.count("cell").alias("n")).where("n > 1")
-    shared = share(membership_filter(keys, "cell"))
+    shared = share(membership_filter(_repeated_cells(keys), "cell"))
 
     def sampled(s: Suffixes) -> dict:
         own = may_contain(shared.value, s.key)
         return s.rows(s.last[own], s.key[own])
 
-    first = _compare(_each_text(docs, length, sampled, _ROWS), "suffixes")
+    first = cut_lineage(_compare(store(sampled)), "compared")
     open_cells = share(membership_filter(_open_cells(first, length), "cell"))
 
     def stepped(s: Suffixes) -> dict:
-        at, cell, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
+        at, _, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
         return s.rows(at, key)
 
-    second = _compare(_each_text(docs, length, stepped, _ROWS), "suffixes")
+    steps = store(stepped)
+    second = cut_lineage(_compare(steps), "compared")
     known = first.where("again").withColumn("cell", F.lit(None).cast("long")).unionByName(second)
     open_steps = share(membership_filter(_open_cells(known, length), "cell"))
+    shared_steps = share(membership_filter(_repeated_cells(steps), "cell"))
 
     def between(s: Suffixes) -> dict:
         at, cell, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
-        own = may_contain(open_steps.value, key)
+        own = may_contain(open_steps.value, key) & may_contain(shared_steps.value, key)
         at = (at[own][:, None] - np.arange(1, STEP)).ravel()
         inside = at > np.repeat(s.before[cell[own]], STEP - 1)
         return s.rows(at[inside], np.repeat(key[own], STEP - 1)[inside])
 
-    third = _compare(_each_text(docs, length, between, _ROWS), "suffixes")
-    return first.union(second).union(third).where("again").select("id", "at")
+    third = _compare(store(between))
+    return first.unionByName(second).unionByName(third).where("again").select("id", "at")
 
 
 def covered_runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
