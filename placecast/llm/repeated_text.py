@@ -100,9 +100,9 @@ def _each_text(docs: DataFrame, length: int, rows_of, schema: str) -> DataFrame:
     return docs.where(F.octet_length("text") >= length).mapInPandas(run, schema)
 
 
-def _compare(rows: DataFrame) -> DataFrame:
-    """Add ``again``: whether the row's window also starts anywhere else. ``rows`` is read twice."""
-    repeated = rows.where("whole").groupBy("window").agg(F.count("id").alias("n")).where("n > 1").select("window", F.lit(True).alias("again"))
+def _compare(rows: DataFrame, everywhere: DataFrame) -> DataFrame:
+    """Add ``again``: whether the row's window starts more than once in ``everywhere``."""
+    repeated = everywhere.where("whole").groupBy("window").agg(F.count("id").alias("n")).where("n > 1").select("window", F.lit(True).alias("again"))
     again = F.col("whole") & F.col("again").isNotNull()
     return rows.join(repeated, "window", "left").withColumn("again", again).drop("window", "whole")
 
@@ -111,8 +111,8 @@ def _repeated_cells(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cell").agg(F.count("cell").alias("n")).where("n > 1")
 
 
-def _open_cells(rows: DataFrame, length: int) -> DataFrame:
-    """Keys of the cells before whose row suffixes are still to be compared.
+def _open_stretches(rows: DataFrame, length: int) -> DataFrame:
+    """The rows (id, at, cell) before which suffixes are still to be compared.
 
     A stretch between two rows is settled if repeated windows on both sides of it
     start at most ``length`` bytes apart.
@@ -121,8 +121,8 @@ def _open_cells(rows: DataFrame, length: int) -> DataFrame:
     up, down = Window.partitionBy("id").orderBy("at"), Window.partitionBy("id").orderBy(F.desc("at"))
     low = F.last(place, ignorenulls=True).over(up.rangeBetween(Window.unboundedPreceding, -1))
     high = F.last(place, ignorenulls=True).over(down.rangeBetween(Window.unboundedPreceding, 0))
-    sided = rows.select("cell", low.alias("low"), high.alias("high"))
-    return sided.where(f"cell IS NOT NULL AND NOT coalesce(high - low <= {length}, false)").select("cell").distinct()
+    sided = rows.select("id", "at", "cell", low.alias("low"), high.alias("high"))
+    return sided.where(f"cell IS NOT NULL AND NOT coalesce(high - low <= {length}, false)").select("id", "at", "cell")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -143,27 +143,33 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         own = may_contain(shared.value, s.key)
         return s.rows(s.last[own], s.key[own])
 
-    first = cut_lineage(_compare(store(sampled)), "compared")
-    open_cells = share(membership_filter(_open_cells(first, length), "cell"))
+    samples = store(sampled)
+    first = cut_lineage(_compare(samples, samples), "compared")
+    open_cells = share(membership_filter(_open_stretches(first, length), "cell"))
 
     def stepped(s: Suffixes) -> dict:
         at, _, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
         return s.rows(at, key)
 
     steps = store(stepped)
-    second = cut_lineage(_compare(steps), "compared")
+    second = cut_lineage(_compare(steps, steps), "compared")
     known = first.where("again").withColumn("cell", F.lit(None).cast("long")).unionByName(second)
-    open_steps = share(membership_filter(_open_cells(known, length), "cell"))
+    stretches = cut_lineage(_open_stretches(known, length), "stretches")
+    open_steps = share(membership_filter(stretches, "cell"))
     shared_steps = share(membership_filter(_repeated_cells(steps), "cell"))
 
     def between(s: Suffixes) -> dict:
         at, cell, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
         own = may_contain(open_steps.value, key) & may_contain(shared_steps.value, key)
-        at = (at[own][:, None] - np.arange(1, STEP)).ravel()
+        step = np.repeat(at[own], STEP - 1)
+        at = step - np.tile(np.arange(1, STEP), own.sum())
         inside = at > np.repeat(s.before[cell[own]], STEP - 1)
-        return s.rows(at[inside], np.repeat(key[own], STEP - 1)[inside])
+        return s.rows(at[inside], step[inside].astype(np.uint64))
 
-    third = _compare(store(between))
+    # Texts whose own stretch is settled only show that the others' windows are repeated.
+    everywhere = store(between)
+    own = everywhere.join(stretches.select("id", F.col("at").cast("long").alias("cell")).distinct(), ["id", "cell"], "left_semi")
+    third = _compare(own, everywhere)
     return first.unionByName(second).unionByName(third).where("again").select("id", "at")
 
 
