@@ -171,7 +171,7 @@ def metres_to_degrees_bound(metres, lat) -> Column:
 
 _NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # POINT ( lat lon ) or POINT ( lat lon z ), any case, spaces around tokens.
-POINT_PATTERN = r"(?i)^ *POINT *\( *(" + _NUM + r") +(" + _NUM + r")(?: +(" + _NUM + r"))? *\) *$"
+POINT_PATTERN = r"(?i)^ *POINT *\( *(" + _NUM + r") +(" + _NUM + r")(?: +(" + _NUM + r"))? *\) *\z"
 
 
 def wkt_lat(col) -> Column:
@@ -192,7 +192,15 @@ def shortest_decimal(col, max_fraction_digits: int = 25) -> Column:
         F.when(F.format_string(f"%.{p}f", x).cast("double") == x, F.format_string(f"%.{p}f", x))
         for p in range(1, max_fraction_digits + 1)
     ]
-    return F.when(x.isNotNull(), F.coalesce(*tries, x.cast("string")))
+    return F.when(x.isNotNull(), F.coalesce(*tries, _without_exponent(x.cast("string"))))
+
+
+def _without_exponent(text: Column) -> Column:
+    """A small number's text such as 1.5E-30 written out as 0.000...15."""
+    number = r"^(-?)([0-9])\.([0-9]*?)0*E-([0-9]+)$"
+    zeros = F.repeat(F.lit("0"), F.coalesce(F.regexp_extract(text, number, 4).try_cast("int"), F.lit(1)) - 1)
+    digits = F.concat(F.regexp_extract(text, number, 2), F.regexp_extract(text, number, 3))
+    return F.when(text.rlike(number), F.concat(F.regexp_extract(text, number, 1), F.lit("0."), zeros, digits)).otherwise(text)
 
 
 def point_text(lat, lon) -> Column:
@@ -202,7 +210,7 @@ def point_text(lat, lon) -> Column:
 # ----------------------------------------------------------------------------- fix times
 
 # YYYY-MM-DD HH:MM:SS with an optional 1-6 digit fraction, then Z (UTC).
-FIX_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+FIX_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 def parse_fix_time(col) -> Column:

@@ -138,3 +138,14 @@ def test_degree_bound_contains_metre_disc(spark):
     got = [r.r for r in df.select(geo.metres_to_degrees_bound("m", "lat").alias("r")).collect()]
     assert got[0] > 100.0 / 111319.0 / math.cos(math.radians(51.75)) * 0.99
     assert got[3] is None  # the disc reaches the pole: unbounded
+
+
+def test_a_final_newline_is_not_part_of_a_number_time_or_point(spark):
+    df = spark.createDataFrame([("1.5\n", "2026-01-01 00:00:00Z\n", "POINT (1 2)\n")], "n string, t string, p string")
+    row = df.select(numbers.parse_number("n"), geo.parse_fix_time("t"), geo.wkt_lat("p")).first()
+    assert list(row) == [None, None, None]
+
+
+def test_small_numbers_are_written_without_exponent(spark):
+    df = spark.createDataFrame([(1e-30,), (-1.25e-27,), (51.5,)], "x double")
+    assert [r[0] for r in df.select(geo.shortest_decimal("x")).collect()] == ["0." + "0" * 29 + "1", "-0." + "0" * 26 + "125", "51.5"]
