@@ -5,7 +5,8 @@ The ingest API accepts or rejects a batch as a whole: it must be valid JSON
 whose top level is an array, and every element an object holding all five
 fields as JSON strings (extra fields are ignored).  Parsing uses Spark's
 VARIANT type, so malformed bodies become null instead of failing the job and
-every check runs in the JVM.
+every check runs in the JVM.  An object may repeat a field name; its last value
+counts.
 """
 
 from __future__ import annotations
@@ -17,9 +18,19 @@ from . import ordered
 from .fixes import RAW_FIELDS
 
 
-def _elements() -> Column:
-    """The payload's top-level array as ``array<variant>``, or null if it is not a JSON array."""
-    return F.expr("try_variant_get(try_parse_json(payload), '$', 'array<variant>')")
+def _elements(batches: DataFrame) -> Column:
+    """The payload's top-level array as ``array<variant>``, or null if it is not a JSON array.
+
+    The parser stops after the first value, so text after the array is found by
+    parsing the payload once more inside an array and inside an object: no text
+    completes both.
+    """
+    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.expr("""
+        CASE WHEN try_parse_json('[' || payload || ']') IS NOT NULL AND try_parse_json('{"p":' || payload || '}') IS NOT NULL
+             AND size(try_variant_get(try_parse_json('[' || payload || ']'), '$', 'array<variant>')) = 1
+        THEN try_variant_get(try_parse_json(payload), '$', 'array<variant>') END
+    """)
 
 
 def _is_fix_object(e: Column) -> Column:
@@ -32,7 +43,7 @@ def _is_fix_object(e: Column) -> Column:
 
 def validate(batches: DataFrame) -> DataFrame:
     """Per batch: accepted or not, and the number of fixes it carries when accepted."""
-    elems = _elements()
+    elems = _elements(batches)
     accepted = F.coalesce(F.forall(elems, _is_fix_object), F.lit(False))
     return batches.select(
         "batch_id", accepted.alias("accepted"), F.when(accepted, F.size(elems)).cast("int").alias("n_fixes")
@@ -40,13 +51,13 @@ def validate(batches: DataFrame) -> DataFrame:
 
 
 def with_acceptance(batches: DataFrame) -> DataFrame:
-    elems = _elements()
+    elems = _elements(batches)
     return batches.withColumn("accepted", F.coalesce(F.forall(elems, _is_fix_object), F.lit(False)))
 
 
 def explode_fixes(accepted: DataFrame) -> DataFrame:
     """One row per element of each accepted batch with its exact string fields and 0-based position."""
-    rows = accepted.select("batch_id", "device_id", "received_at", F.posexplode(_elements()).alias("position", "e"))
+    rows = accepted.select("batch_id", "device_id", "received_at", F.posexplode(_elements(accepted)).alias("position", "e"))
     return rows.select(
         "batch_id",
         F.col("position").cast("int").alias("position"),

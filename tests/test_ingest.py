@@ -64,3 +64,15 @@ def test_ingest_job_rerun_adds_nothing(spark, tmp_path, scratch):
     second = fix_store.ingest_upload_batches(spark, base, workdir=scratch).count()
     assert first == second == 1
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
+
+
+def test_text_after_the_array_rejects_and_repeated_names_do_not(spark):
+    # Made-up upload bodies; most are broken on purpose.
+    fix = '{"latitude":"1","longitude":"2","timestamp":"t","accuracy":"3","altitude":"4","x":1,"x":2}'
+    again = '{"latitude":"0","longitude":"2","timestamp":"t","accuracy":"3","altitude":"4","latitude":"9"}'
+    bodies = [f"[{fix}]", f"[{fix}] x", f"[{fix}]]", f"[{fix}][{fix}]", f"[{fix}],[{fix}]", f"[{again}]", "[]", f" [{fix}]\n"]
+    df = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(bodies)], "batch_id long, device_id long, received_at timestamp, payload string")
+    got = {r.batch_id: r.accepted for r in ingest.validate(df).collect()}
+    assert [got[i] for i in range(len(bodies))] == [True, False, False, False, False, True, True, True]
+    fixes = ingest.explode_fixes(ingest.with_acceptance(df).where("accepted"))
+    assert [r.latitude for r in fixes.where("batch_id = 5").collect()] == ["9"]
