@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from ..functions.geo import parse_fix_time
 from ..operators.fixes import RAW_FIELDS
 from ..sources.stages import new_run_dir
+from ..sources.tables import table_path
 from ..streaming import ingest as stream_ingest
 from ..streaming import visits as stream_visits
 from .inputs import Inputs
 
-BATCH_FILE = "upload_batches.parquet"
 STREAM_FIX_COLUMNS = ["batch_id", "position", *RAW_FIELDS, "device_id", "received_at"]
 
 
 def _ingested(spark: SparkSession, base_dir: str, workdir: str) -> DataFrame:
     store_max = Inputs(spark, base_dir).raw_fixes.agg(F.max("id")).first()[0] or 0
-    return stream_ingest.run_ingest(spark, base_dir, store_max, f"{workdir}/ingest", file_glob=BATCH_FILE)
+    return stream_ingest.run_ingest(spark, table_path(base_dir, "upload_batches"), store_max, f"{workdir}/ingest")
 
 
 def _drain(query) -> None:
@@ -38,12 +38,12 @@ def stream_ingest_upload_batches(spark: SparkSession, base_dir: str, workdir: st
 
 
 def stream_dedupe_redelivery(spark: SparkSession, base_dir: str, window: str = "24 hours",
-                             window_seconds: float = 86400.0, workdir: str | None = None) -> DataFrame:
+                             workdir: str | None = None) -> DataFrame:
     """The ingest stream with copies delivered again within ``window`` removed (first copy kept)."""
     workdir = workdir or new_run_dir(spark, "stream_dedupe")
     fixes = _ingested(spark, base_dir, workdir)
     stream = spark.readStream.schema(fixes.schema).parquet(f"{workdir}/ingest/fixes")
-    deduped = stream_ingest.dedupe_redelivery(stream, window, window_seconds)
+    deduped = stream_ingest.dedupe_redelivery(stream, window)
     _drain(
         deduped.writeStream.format("parquet")
         .option("checkpointLocation", f"{workdir}/_checkpoints/dedupe")

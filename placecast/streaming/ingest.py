@@ -30,20 +30,20 @@ from ..sources.tables import UPLOAD_BATCHES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Stream fixes are keyed by (batch_id, position); the store key packs both above the existing keys.
-POSITION_BITS = 16
+# A fix takes over 64 bytes of JSON and a text holds under 2**31 bytes, so every position fits.
+POSITION_BITS = 25
 
 
-def read_batches(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 max_files_per_trigger: int = 64) -> DataFrame:
-    """Upload batches arriving as Parquet files in ``folder`` (optionally only files matching ``file_glob``).
+def read_batches(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Upload batches arriving as Parquet files in ``folder``, which may also be a single file.
 
     The schema is declared and each micro-batch takes at most
     ``max_files_per_trigger`` new files.
     """
     reader = spark.readStream.schema(UPLOAD_BATCHES).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder; a pattern that matches only this name also finds a file.
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def accepted_fixes(batches: DataFrame, store_max_id: int) -> DataFrame:
@@ -58,9 +58,9 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, batches_folder: str, store_max_id: int, out_dir: str,
-                 available_now: bool = True, processing_time: str = "5 seconds", file_glob: str | None = None):
+                 available_now: bool = True, processing_time: str = "5 seconds"):
     """Start the two sink queries; returns (fixes_query, quarantine_query)."""
-    batches = read_batches(spark, batches_folder, file_glob)
+    batches = read_batches(spark, batches_folder)
 
     def sink(df: DataFrame, name: str):
         w = df.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
@@ -70,10 +70,9 @@ def start_ingest(spark: SparkSession, batches_folder: str, store_max_id: int, ou
     return sink(accepted_fixes(batches, store_max_id), "fixes"), sink(rejected_batches(batches), "quarantine")
 
 
-def run_ingest(spark: SparkSession, batches_folder: str, store_max_id: int, out_dir: str,
-               file_glob: str | None = None) -> DataFrame:
+def run_ingest(spark: SparkSession, batches_folder: str, store_max_id: int, out_dir: str) -> DataFrame:
     """Drain all available batches through the ingest stream and return the fix sink."""
-    for q in start_ingest(spark, batches_folder, store_max_id, out_dir, file_glob=file_glob):
+    for q in start_ingest(spark, batches_folder, store_max_id, out_dir):
         q.awaitTermination()
     return spark.read.parquet(f"{out_dir}/fixes")
 
@@ -86,17 +85,16 @@ DEDUPE_OUTPUT = T.StructType([
     *[T.StructField(f, T.StringType()) for f in RAW_FIELDS],
     T.StructField("received_at", T.TimestampType()),
 ])
-DEDUPE_STATE = T.StructType([T.StructField("last_seen", T.TimestampType())])
+DEDUPE_STATE = T.StructType([T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())])
 
 
-def _dedupe_group(window_seconds: float):
-    window = pd.Timedelta(seconds=window_seconds)
+def _dedupe_group(window: pd.Timedelta):
 
     def fn(key, pdfs, state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
+        first, last = state.get if state.exists else (None, None)
         frames = [p for p in pdfs]
         rows = pd.concat(frames) if frames else pd.DataFrame()
         if rows.empty:
@@ -104,11 +102,11 @@ def _dedupe_group(window_seconds: float):
         rows = rows.sort_values(["received_at", "batch_id", "position"], kind="stable")
         keep = []
         for t in rows["received_at"]:
-            # A copy is dropped when any earlier copy arrived at most the window before it.
-            keep.append(last is None or (t - last) > window)
-            last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(int((pd.Timestamp(last).timestamp() + window_seconds) * 1000) + 1)
+            # A copy is dropped when any earlier copy arrived at most the window before it; one read late may be the earliest.
+            keep.append(last is None or t < first or (t - last) > window)
+            first, last = (t, t) if last is None else (min(first, t), max(last, t))
+        state.update((first, last))
+        state.setTimeoutTimestamp(int((pd.Timestamp(last) + window).timestamp() * 1000) + 1)
         out = rows[pd.Series(keep, index=rows.index)]
         if not out.empty:
             yield out[[f.name for f in DEDUPE_OUTPUT.fields]]
@@ -116,15 +114,16 @@ def _dedupe_group(window_seconds: float):
     return fn
 
 
-def dedupe_redelivery(fixes: DataFrame, window: str = "24 hours", window_seconds: float = 86400.0) -> DataFrame:
+def dedupe_redelivery(fixes: DataFrame, window: str = "24 hours", lateness: str = "90 days") -> DataFrame:
     """Drop a fix when an identical copy (same five raw fields) arrived at most ``window`` earlier.
 
-    State per distinct fix holds one timestamp and expires once the watermark
-    passes it by the window, so state stays bounded by the window.
+    Batches may be read up to ``lateness`` behind newer ones; Spark discards what
+    comes later still.  State per distinct fix holds two timestamps and expires
+    after ``window`` and ``lateness``.
     """
-    keyed = fixes.select("batch_id", "position", *RAW_FIELDS, "received_at").withWatermark("received_at", window)
+    keyed = fixes.select("batch_id", "position", *RAW_FIELDS, "received_at").withWatermark("received_at", lateness)
     return keyed.groupBy(*RAW_FIELDS).applyInPandasWithState(
-        _dedupe_group(window_seconds), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _dedupe_group(pd.Timedelta(window)), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -55,3 +55,27 @@ def test_dedupe_within_window(spark, scratch):
     q.awaitTermination()
     kept = sorted((r.batch_id, r.position) for r in spark.read.parquet(f"{scratch}/dd").collect())
     assert kept == [(1, 0), (1, 1), (2, 2)]
+
+
+def test_one_file_and_a_folder_stream_alike_and_large_batches_have_distinct_keys(spark, scratch):
+    many = "[" + ",".join([A] * 70_000) + "]"
+    rows = [(1, 5, T0, many), (2, 5, T0, f"[{A}, {B}]")]
+    df = spark.createDataFrame(rows, tables.UPLOAD_BATCHES)
+    df.repartition(2).write.parquet(f"{scratch}/folder")
+    df.coalesce(1).write.parquet(f"{scratch}/single")
+    file = [f for f in spark.read.parquet(f"{scratch}/single").inputFiles()][0]
+    for name, source in (("a", f"{scratch}/folder"), ("b", file)):
+        fixes = stream_ingest.run_ingest(spark, source, 7, f"{scratch}/out-{name}")
+        assert fixes.count() == 70_002 == fixes.select("id").distinct().count()
+
+
+def test_a_first_copy_that_is_read_late_stays(spark, scratch):
+    src = f"{scratch}/fixes"
+    columns = "batch_id long, position int, latitude string, longitude string, timestamp string, accuracy string, altitude string, received_at timestamp"
+    for batch, (days, lat) in enumerate([(10, "1"), (10, "1"), (2, "2"), (2, "1")]):
+        row = (batch, 0, lat, "1", "t", "1", "1", T0 + datetime.timedelta(days=days))
+        spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(columns).parquet(src)
+        (stream_ingest.dedupe_redelivery(stream).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/dd").awaitTermination())
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/dd").collect()) == [0, 2, 3]
