@@ -121,6 +121,15 @@ def with_device(visits: DataFrame, raw_fixes: DataFrame) -> DataFrame:
     return visits.join(devices, "fix_id", "inner")
 
 
+def counts_by_local_hour(visits: DataFrame, raw_fixes: DataFrame, zone: str) -> DataFrame:
+    """Visit rows per place name and hour (0 to 23) on the clocks of ``zone``; fixes without a valid time are left out."""
+    # Clock times without a zone: the hour does not depend on the session's time zone.
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(parse_fix_time("timestamp")).cast("decimal(18,6)"))
+    at = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
+    timed = with_device(visits, raw_fixes).select("name", F.hour(at).alias("hour")).where("hour IS NOT NULL")
+    return timed.groupBy("name", "hour").agg(F.count(F.lit(1)).alias("visits"))
+
+
 def counts_by_device(visits: DataFrame, raw_fixes: DataFrame) -> DataFrame:
     v = with_device(visits, raw_fixes).where(F.col("device_id").isNotNull())
     return v.groupBy("device_id", "name").agg(F.count(F.lit(1)).alias("visits"))

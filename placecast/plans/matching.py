@@ -208,6 +208,12 @@ def visits_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.by_category(inp.visits, osm.extract_tags(inp.pois))
 
 
+def dwell_by_hour_of_day(spark: SparkSession, base_dir: str, zone: str = "Europe/Warsaw") -> DataFrame:
+    """When each place is frequented: visits per place name and local hour of day."""
+    inp = Inputs(spark, base_dir)
+    return visits.counts_by_local_hour(inp.visits, inp.raw_fixes, zone)
+
+
 def place_stays(spark: SparkSession, base_dir: str, gap_seconds: int = 300) -> DataFrame:
     """Visit sessions per (device, name) separated by gaps over ``gap_seconds``."""
     inp = Inputs(spark, base_dir)

@@ -72,3 +72,15 @@ def test_catalog_with_way_tags_inherits_missing_keys(spark, base):
     assert rows[8] == ("Seat", "mall")
     assert rows[5] == ("Chain", "no")  # a node's own value wins over the way's
     assert {1, 2, 3, 4, 6}.issubset(rows) and 9 not in rows
+
+
+def test_visits_by_local_hour(spark):
+    from placecast.operators import visits
+
+    fixes = spark.createDataFrame(
+        [(1, 5, "2026-01-10 23:59:59.999Z"), (2, None, "2026-07-10 23:10:00Z"), (3, 5, "null"), (4, 5, "2026-01-11 23:00:00Z")],
+        "id long, device_id long, timestamp string",
+    )
+    seen = spark.createDataFrame([(1, "A"), (1, "A"), (2, "A"), (3, "A"), (4, "B")], "fix_id long, name string")
+    got = visits.counts_by_local_hour(seen, fixes, "Europe/Warsaw").collect()
+    assert sorted(map(tuple, got)) == [("A", 0, 2), ("A", 1, 1), ("B", 0, 1)]
