@@ -35,9 +35,9 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 WGS84_E2 = WGS84_F * (2 - WGS84_F)
 
-# Lower bounds of metres per degree: a degree of latitude (at the equator) and of longitude on the equator.
-METRES_PER_DEG_LAT_MIN = 110574.0
-METRES_PER_DEG_LON_EQUATOR = 111319.0
+# Smallest and largest radius of curvature of the ellipsoid.
+EARTH_RADIUS_MIN = WGS84_B**2 / WGS84_A
+EARTH_RADIUS_MAX = WGS84_A**2 / WGS84_B
 
 SHORT_LINE_MAX_M = 2500.0
 SHORT_LINE_MAX_ABS_LAT = 80.0
@@ -153,18 +153,17 @@ def with_ground_metres(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "metres
     return near.unionByName(far)
 
 
-def metres_to_degrees_bound(metres, lat) -> Column:
-    """A planar radius in degrees that contains every point within ``metres`` of a point at ``lat``.
+def any_line_metres(lat1, lon1, lat2, lon2) -> Column:
+    """Ground distance of lines of any length by the vectorized solver alone; for tables of few rows."""
+    return _vincenty_udf(_c(lat1), _c(lon1), _c(lat2), _c(lon2))
 
-    A degree of latitude is at least 110574 m and a degree of longitude at least
-    111319 m times the cosine of the largest latitude the circle reaches, so
-    dividing by the smaller of the two bounds the planar radius.  Circles that
-    reach a pole get an unbounded (null) radius.
-    """
-    m = _c(metres)
-    reach = F.abs(_c(lat)) + m / METRES_PER_DEG_LAT_MIN
-    per_deg = F.least(F.lit(METRES_PER_DEG_LAT_MIN), F.lit(METRES_PER_DEG_LON_EQUATOR) * F.cos(F.radians(reach)))
-    return F.when(reach < 89.0, m / per_deg * 1.001 + 1e-9)
+
+def least_metres(lat1, lon1, lat2, lon2) -> Column:
+    """A lower bound of the ground distance: the angle on a sphere times the smallest radius of curvature."""
+    a, b = F.radians(_c(lat1)), F.radians(_c(lat2))
+    up, across = F.sin((b - a) / 2), F.sin(F.radians(_c(lon2) - _c(lon1)) / 2)
+    half_chord = F.sqrt(up * up + F.cos(a) * F.cos(b) * across * across)
+    return F.lit(2 * EARTH_RADIUS_MIN * (1 - 1e-9)) * F.asin(F.least(half_chord, F.lit(1.0)))
 
 
 # ----------------------------------------------------------------------------- point text
@@ -225,7 +224,8 @@ __all__ = [
     "planar_dist",
     "short_line_metres",
     "with_ground_metres",
-    "metres_to_degrees_bound",
+    "any_line_metres",
+    "least_metres",
     "wkt_lat",
     "wkt_lon",
     "point_text",

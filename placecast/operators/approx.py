@@ -82,5 +82,5 @@ def top_names_approx(visits: DataFrame, k: int = 20, counters: int = HEAVY_HITTE
 
 
 def nearly_nearest(fixes: DataFrame, index: spatial.PointIndex, ratio: float = 1.1) -> DataFrame:
-    """One place per fix position within ``ratio`` times the minimum planar distance."""
+    """One place per fix within ``ratio`` times the minimum planar distance."""
     return spatial.nearest(fixes, index, "fix_lat", "fix_lon", approx_ratio=ratio)

@@ -8,8 +8,8 @@ a hot group is split over many partitions, compute the scan inside each
 a small per-chunk summary table (at most one row per partition and group).
 
 The partition number is stored as a column right after the range shuffle and
-the result is kept, so every branch sees the same numbering; a recompute after
-a lost executor reuses the same range partitioner and numbering.
+the result is written, so every branch sees the same numbering, also after the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.stages import reuse
+from ..sources.stages import cut_lineage
 
 _PID = "_chunk_pid"
 
@@ -31,7 +31,7 @@ def _chunked(df: DataFrame, group_cols, order_cols, num_partitions=None) -> Data
     n = num_partitions or _num_partitions(df)
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
-    return reuse(ranged)
+    return cut_lineage(ranged, "ranged")
 
 
 def _group_eq(left: DataFrame, right: DataFrame, group_cols) -> Column:

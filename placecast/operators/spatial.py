@@ -10,21 +10,18 @@ level-L cell of a point is its level-0 cell shifted right by ``2L`` bits.
   query).  Each query looks at the 3 x 3 block of cells at the finest level
   whose cell is at least as wide as its radius; that block contains the whole
   disc, so the join is exact.
-* ``nearest`` finds, for every query, all points at its minimum planar
-  distance, however far.  It is a distributed branch-and-bound: starting from
-  the world cells, each step joins the surviving cells of every query with the
-  per-cell summaries (bounding box and one representative point), computes a
-  lower bound (distance to the box) and an upper bound (distance to the
-  representative), drops cells whose lower bound exceeds the query's best upper
-  bound, and descends into the children.  At level 0 the surviving cells are
-  joined with the points themselves.  No query is ever paired with every point;
-  a cell survives only if it may hold a nearest point, so the work per query
-  stays small for remote queries as well as for queries in dense areas.
-
-Queries are deduplicated by position (and group) first, so a position shared
-by a large share of all rows is searched once.  Point tables (summaries and
-points) are broadcast only after a row count proves them small; larger ones
-take shuffle joins, where adaptive execution splits skewed cells.
+* ``nearest`` finds, for every query row, all points at its minimum planar
+  distance, however far; ``nearest_by_ground`` does so by ground distance.  The
+  search runs once per occupied grid cell of queries, not once per query.  It is
+  a distributed branch-and-bound: each step joins the surviving cells of points
+  with their summaries (bounding box and one representative point) and drops
+  those that cannot hold a nearest point of any query in the cell.  What is left
+  is a short list of points per cell, from which every query takes its nearest.
+
+A query never meets every point, a position shared by a large share of all rows
+is searched once, and query rows are only joined with their cell's list.
+Summaries and points are broadcast only after a row count proves them small;
+larger ones take shuffle joins, where adaptive execution splits skewed cells.
 
 Planar distance uses ``planar_dist`` so ties are exact, and the bounds are
 computed with the same monotone floating-point operations, which keeps the
@@ -33,17 +30,19 @@ pruning exact as well.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import planar_dist
-from ..sources.stages import reuse
+from ..functions.geo import EARTH_RADIUS_MAX, any_line_metres, planar_dist, with_ground_metres
+from ..sources.stages import cut_lineage
 
 FINEST_BITS = 10  # level-0 cells are 2**-10 degrees wide
 TOP_LEVEL = 10  # level-10 cells are 2**10 degrees wide
 BROADCAST_MAX_ROWS = 2_000_000  # summary or point tables up to this many rows are broadcast
+COARSE_LEVEL = 5  # from this level on, the whole world has fewer than 90,000 cells
+TIE_TOLERANCE_M = 0.001  # ground distances this close to the minimum count as tied
 
 
 def cell_size(level: int) -> float:
@@ -85,19 +84,24 @@ class PointIndex:
     summaries: DataFrame  # group..., _lvl, _cx, _cy, _pcx, _pcy, box, representative point
     group_cols: list
     small: bool
-    by_level: dict = None  # shared (possibly broadcast) tables, built once
-
-    def all_levels(self) -> DataFrame:
-        """Summaries of every level in one table (joined on ``_lvl``), so one broadcast serves all levels."""
-        return self._shared("summaries", self.summaries)
+    by_level: dict = field(default_factory=dict)  # shared (possibly broadcast) tables, built once
+
+    def level(self, level: int) -> DataFrame:
+        """Summaries to join on ``_lvl``; all fine levels share one exchange, and so do all coarse ones."""
+        if self.small:
+            return self._shared("summaries", self.summaries)
+        if level < COARSE_LEVEL:
+            return self.summaries
+        if "coarse" not in self.by_level:
+            coarse = self.summaries.where(F.col("_lvl") >= COARSE_LEVEL)
+            self.by_level["coarse"] = F.broadcast(coarse) if coarse.count() <= BROADCAST_MAX_ROWS else coarse
+        return self.by_level["coarse"]
 
     def point_table(self) -> DataFrame:
         """The points, broadcast when small; every use shares the same exchange."""
         return self._shared("points", self.points)
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
-        if self.by_level is None:
-            self.by_level = {}
         if name not in self.by_level:
             self.by_level[name] = self._maybe_broadcast(df)
         return self.by_level[name]
@@ -109,8 +113,7 @@ class PointIndex:
 def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=()) -> PointIndex:
     """Index points (unique ``pid`` per group) for ``within`` and ``nearest``.
 
-    The index is kept (memory, spilling to disk) because the search reads it
-    once per level.
+    The index is written once, because the search reads it once per level.
     """
     group_cols = list(group_cols)
     pts = points.select(
@@ -120,7 +123,7 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
         F.col(lon).cast("double").alias("_plon"),
     ).dropDuplicates([*group_cols, "_pid"])
     pts = pts.withColumn("_cx", lat_cell("_plat")).withColumn("_cy", lon_cell("_plon"))
-    pts = reuse(pts.withColumn("_pcx", F.shiftright("_cx", 2)).withColumn("_pcy", F.shiftright("_cy", 2)))
+    pts = cut_lineage(pts.withColumn("_pcx", F.shiftright("_cx", 2)).withColumn("_pcy", F.shiftright("_cy", 2)), "points")
     n = pts.count()
     levels = pts.select("*", F.explode(F.sequence(F.lit(1), F.lit(TOP_LEVEL - 1))).alias("_lvl"))
     summaries = (
@@ -139,7 +142,7 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
         .withColumn("_pcx", F.shiftright("_cx", 2))
         .withColumn("_pcy", F.shiftright("_cy", 2))
     )
-    summaries = reuse(summaries)
+    summaries = cut_lineage(summaries, "cells")
     return PointIndex(pts, summaries, group_cols, small=n * TOP_LEVEL <= BROADCAST_MAX_ROWS)
 
 
@@ -149,166 +152,132 @@ def _box_lower_bound(qlat: Column, qlon: Column) -> Column:
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
-FAST_LEVELS = (0, 1)  # block probes tried before branch-and-bound
-_SETTLE_EPS = 1e-9  # degrees; settling is conservative by this much against rounding at block edges
-
 def _block() -> Column:
     """The 3 x 3 cell offsets around a query's own cell."""
     return F.array(*[F.struct(F.lit(i).cast("long").alias("i"), F.lit(j).cast("long").alias("j"))
                      for i in (-1, 0, 1) for j in (-1, 0, 1)])
 
 
-def _block_margin(qlat: Column, qlon: Column, level: int) -> Column:
-    """Distance from a query to the edge of the 3 x 3 block of level cells around it."""
-    c = cell_size(level)
-    ylat = F.least(F.greatest(qlat, F.lit(-90.0)), F.lit(90.0)) + F.lit(90.0)
-    ylon = F.least(F.greatest(qlon, F.lit(-180.0)), F.lit(180.0)) + F.lit(180.0)
-    cx = _at_level(lat_cell(qlat), level).cast("double")
-    cy = _at_level(lon_cell(qlon), level).cast("double")
-    m = F.least(
-        ylat - (cx - 1.0) * c, (cx + 2.0) * c - ylat, ylon - (cy - 1.0) * c, (cy + 2.0) * c - ylon
-    )
-    # A query clamped onto the edge of the world has no outside to guard on that side; stay exact by
-    # treating clamped queries as never settled here (branch-and-bound handles them).
-    inside = (qlat >= -90.0) & (qlat <= 90.0) & (qlon >= -180.0) & (qlon <= 180.0)
-    return F.when(inside, m)
+def _query_cell(lat: str, lon: str) -> list[Column]:
+    """Cell of a query as whole doubles, so that coordinates of any size have one."""
+    width = F.lit(float(2**FINEST_BITS))
+    return [F.rint(F.col(c).cast("double") * width).alias(k) for c, k in ((lat, "_kx"), (lon, "_ky"))]
 
 
-def _probe_block(cand: DataFrame, index: PointIndex, level: int) -> DataFrame:
-    """Candidates of each query among the points of its 3 x 3 block of level cells (left join keeps empty blocks).
+def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, ground: bool = False,
+                approx_ratio: float = 1.0) -> DataFrame:
+    """For each occupied cell of queries, ``_near``: every point that may be nearest to a query in it.
 
-    Points carry their level-0 cell (``_cx, _cy``) and level-1 cell (``_pcx, _pcy``), so both fast
-    levels join the same (broadcast) point table.
+    The search runs from the middle of the cell's queries; all of them lie within
+    ``_h`` of it, so by the triangle inequality a point is nearest to one of them
+    only if it is at most ``2 * _h`` farther from the middle than the nearest.  The
+    upper bound is a witness: the nearest representative point seen so far.
+
+    With ``approx_ratio`` r > 1 a cell of points is dropped once its lower bound
+    times r exceeds the witness distance by ``(1 + r) * _h``; the witness itself
+    always stays, so every query keeps a point within r times its minimum.
     """
-    if level not in (0, 1):
-        raise ValueError("block probes use level 0 or 1")
     g = index.group_cols
-    qlat, qlon = F.col("_qlat"), F.col("_qlon")
-    kx, ky = ("_cx", "_cy") if level == 0 else ("_pcx", "_pcy")
-    q = cand.select(
-        "*",
-        _at_level(lat_cell(qlat), level).alias("_qcx"),
-        _at_level(lon_cell(qlon), level).alias("_qcy"),
-        F.explode(_block()).alias("_b"),
-    ).select(
-        *cand.columns,
-        (F.col("_qcx") + F.col("_b.i")).alias(kx),
-        (F.col("_qcy") + F.col("_b.j")).alias(ky),
-    )
-    other = ["_pcx", "_pcy"] if level == 0 else ["_cx", "_cy"]
-    return q.join(index.point_table(), [*g, kx, ky], "left").drop(*other).withColumn(
-        "planar_dist", planar_dist(qlat, qlon, F.col("_plat"), F.col("_plon"))
+    lat, lon = F.col(q_lat).cast("double"), F.col(q_lon).cast("double")
+    boxes = queries.where(lat.isNotNull() & lon.isNotNull()).groupBy(*g, *_query_cell(q_lat, q_lon)).agg(
+        F.min(lat).alias("_a0"), F.max(lat).alias("_a1"), F.min(lon).alias("_o0"), F.max(lon).alias("_o1")
     )
+    half_lat, half_lon = (F.col("_a1") - F.col("_a0")) / 2, (F.col("_o1") - F.col("_o0")) / 2
+    if ground:
+        half = F.lit(EARTH_RADIUS_MAX) * (F.radians(half_lat) + F.radians(half_lon))
+    else:
+        half = F.sqrt(half_lat * half_lat + half_lon * half_lon)
+    cell = [*g, "_kx", "_ky"]
+    key = [*cell, "_qlat", "_qlon", "_h"]
+    by_cell = Window.partitionBy(*cell)
+    qlat, qlon = F.col("_qlat"), F.col("_qlon")
+    rounding = 0.01 if ground else 1e-9  # metres or degrees
 
+    def distance(to_lat: str, to_lon: str) -> Column:
+        measure = any_line_metres if ground else planar_dist
+        return measure(qlat, qlon, F.col(to_lat), F.col(to_lon))
 
-def _branch_and_bound(cand: DataFrame, index: PointIndex, key, approx_ratio: float) -> DataFrame:
-    """Candidate (query, point) pairs whose minimum is each query's nearest distance (within the ratio).
-
-    Each query carries a witness: the nearest representative point seen so far.
-    Its distance is the upper bound; a cell is dropped when its lower bound
-    (times the ratio) exceeds it.  The cell holding an exact nearest point is
-    never dropped in exact mode.  The cell holding the witness point is never
-    dropped either, so in approximate mode the answer is at most the witness
-    distance, which is within the ratio of the minimum once the nearest
-    point's cell has been dropped.
-    """
-    g = index.group_cols
-    qlat, qlon = F.col("_qlat"), F.col("_qlon")
-    by_query = Window.partitionBy(*key)
-    # Every query starts at the single root cell with no witness; only distance bounds select cells.
-    # The root cell is computed from the (clamped) position rather than written as a constant, so the
-    # first step stays a hash join on cell keys; it is the same single cell for every query.
+    cand = boxes.select(*cell, (F.col("_a0") + half_lat).alias("_qlat"), (F.col("_o0") + half_lon).alias("_qlon"), half.alias("_h"))
     cand = cand.select(
         *key,
+        # Every search starts at the single root cell.
         _at_level(lat_cell(qlat), TOP_LEVEL).alias("_pcx"),
         _at_level(lon_cell(qlon), TOP_LEVEL).alias("_pcy"),
-        F.lit(None).cast("double").alias("_wd"),
-        F.lit(None).cast("long").alias("_wpid"),
-        F.lit(None).cast("double").alias("_wlat"),
-        F.lit(None).cast("double").alias("_wlon"),
+        F.lit(None).cast("struct<d:double,lat:double,lon:double>").alias("_w"),
     )
-    rep_d = planar_dist(qlat, qlon, F.col("_rlat"), F.col("_rlon"))
-    rep = F.struct(rep_d.alias("d"), F.col("_rpid").alias("pid"), F.col("_rlat").alias("lat"),
-                   F.col("_rlon").alias("lon"))
-    old = F.struct(F.col("_wd").alias("d"), F.col("_wpid").alias("pid"), F.col("_wlat").alias("lat"),
-                   F.col("_wlon").alias("lon"))
-    best = F.min_by(rep, rep_d).over(by_query)
-    # The carried witness is replaced when a representative of this level is nearer.
-    witness = F.when(F.col("_wd").isNull() | (best["d"] < F.col("_wd")), best).otherwise(old)
     for level in range(TOP_LEVEL - 1, 0, -1):
-        j = cand.withColumn("_lvl", F.lit(level)).join(index.all_levels(), [*g, "_lvl", "_pcx", "_pcy"], "inner").select(
-            *key, "_cx", "_cy", _box_lower_bound(qlat, qlon).alias("_lb"), witness.alias("_w")
+        j = cand.withColumn("_lvl", F.lit(level)).join(index.level(level), [*g, "_lvl", "_pcx", "_pcy"], "inner")
+        j = j.withColumn("_d", distance("_rlat", "_rlon"))
+        rep = F.struct(F.col("_d").alias("d"), F.col("_rlat").alias("lat"), F.col("_rlon").alias("lon"))
+        best = F.min_by(rep, F.col("_d")).over(by_cell)
+        lower = F.col("_d") - _box_reach_metres() if ground else _box_lower_bound(qlat, qlon)
+        j = j.select(*key, "_cx", "_cy", lower.alias("_lb"), "_w", best.alias("_best")).withColumn(
+            "_w", F.when(F.col("_w.d").isNull() | (F.col("_best.d") < F.col("_w.d")), F.col("_best")).otherwise(F.col("_w"))
         )
-        # The cell holding the witness point always survives, so the witness reaches the last level.
+        limit = F.col("_w.d") * (1 + 1e-12) + (1 + approx_ratio) * F.col("_h") + rounding
         holds_witness = (F.col("_cx") == _at_level(lat_cell(F.col("_w.lat")), level)) & (
             F.col("_cy") == _at_level(lon_cell(F.col("_w.lon")), level)
         )
+        # An unknown ground distance (nearly antipodal) excludes nothing.
+        may_hold = F.coalesce(F.col("_lb") * F.lit(approx_ratio) <= limit, F.lit(True)) | holds_witness
         # The surviving cells become the parents of the next, finer level.
-        cand = j.where((F.col("_lb") * F.lit(approx_ratio) <= F.col("_w.d")) | holds_witness).select(
-            *key, F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"),
-            F.col("_w.d").alias("_wd"), F.col("_w.pid").alias("_wpid"),
-            F.col("_w.lat").alias("_wlat"), F.col("_w.lon").alias("_wlon"),
-        )
-    pairs = cand.join(index.point_table(), [*g, "_pcx", "_pcy"], "inner").select(
-        *key, "_pid", "_plat", "_plon", planar_dist(qlat, qlon, F.col("_plat"), F.col("_plon")).alias("planar_dist")
-    )
-    return pairs
+        cand = j.where(may_hold).select(*key, F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"), "_w")
+    pairs = cand.join(index.point_table(), [*g, "_pcx", "_pcy"], "inner").withColumn("_d", distance("_plat", "_plon"))
+    pairs = pairs.withColumn("_limit", F.min("_d").over(by_cell) * (1 + 1e-12) + 2 * F.col("_h") + rounding)
+    near = pairs.where(F.coalesce(F.col("_d") <= F.col("_limit"), F.lit(True)))
+    return near.groupBy(*cell).agg(F.collect_list(F.struct("_pid", "_plat", "_plon")).alias("_near"))
 
 
-def _keep_nearest(pairs: DataFrame, key, approx_ratio: float) -> DataFrame:
-    if approx_ratio > 1.0:
-        best = pairs.groupBy(*key).agg(
-            F.min_by(F.struct("planar_dist", "_pid", "_plat", "_plon"), F.struct("planar_dist", "_pid")).alias("_b")
-        )
-        return best.select(*key, "_b._pid", "_b._plat", "_b._plon", "_b.planar_dist")
-    by_query = Window.partitionBy(*key)
-    return pairs.withColumn("_m", F.min("planar_dist").over(by_query)).where(
-        F.col("planar_dist") == F.col("_m")
-    ).select(*key, "_pid", "_plat", "_plon", "planar_dist")
+def _box_reach_metres() -> Column:
+    """At least the ground distance from a summary's representative point to any point of its box."""
+    lat = F.greatest(F.col("_rlat") - F.col("_blat0"), F.col("_blat1") - F.col("_rlat"))
+    lon = F.greatest(F.col("_rlon") - F.col("_blon0"), F.col("_blon1") - F.col("_rlon"))
+    # Along the representative's parallel first, then along a meridian.
+    return F.lit(EARTH_RADIUS_MAX) * (F.radians(lat) + F.cos(F.radians(F.col("_rlat"))) * F.radians(lon))
 
 
 def nearest(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, approx_ratio: float = 1.0,
-            fast_levels=FAST_LEVELS) -> DataFrame:
-    """All points of the query's group at the minimum planar distance from each distinct query position.
+            ties: bool = True) -> DataFrame:
+    """Every query row with all points of its group at its minimum planar distance.
 
-    Returns ``group..., q_lat, q_lon, _pid, _plat, _plon, planar_dist``; join back to
-    the query rows on group and position.
+    Keeps all query columns and adds ``_pid, _plat, _plon, planar_dist``; rows
+    without a position are left out.  Without ``ties`` each row gets one point,
+    the one with the smallest ``_pid``.  With ``approx_ratio`` r > 1 each row gets
+    one point within r times its minimum.
+    """
+    near = cut_lineage(_near_cells(queries, index, q_lat, q_lon, approx_ratio=approx_ratio), "near")
+    lat, lon = F.col(q_lat).cast("double"), F.col(q_lon).cast("double")
+    measured = F.transform("_near", lambda p: F.struct(
+        planar_dist(lat, lon, p["_plat"], p["_plon"]).alias("planar_dist"), p["_pid"].alias("_pid"),
+        p["_plat"].alias("_plat"), p["_plon"].alias("_plon"),
+    ))
+    placed = queries.select("*", *_query_cell(q_lat, q_lon)).join(near, [*index.group_cols, "_kx", "_ky"], "inner")
+    placed = placed.withColumn("_near", measured).withColumn("_best", F.array_min("_near"))
+    if ties and approx_ratio == 1.0:
+        found = F.explode(F.filter("_near", lambda p: p["planar_dist"] == F.col("_best.planar_dist")))
+    else:
+        found = F.col("_best")
+    return placed.select(*queries.columns, found.alias("_p")).select(
+        *queries.columns, "_p._pid", "_p._plat", "_p._plon", "_p.planar_dist"
+    )
 
-    Each query first probes the 3 x 3 block of cells around it at the fast
-    levels; when its nearest candidate is closer than the block's edge, no
-    point outside the block can be as near, so the query is settled exactly.
-    The rest (remote or sparse positions) go through branch-and-bound.
 
-    With ``approx_ratio`` r > 1, branch-and-bound prunes cells whose lower
-    bound times r exceeds the best upper bound, and one point within r times
-    the minimum is returned per position (one row per position).
+def nearest_by_ground(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str) -> DataFrame:
+    """All points of the group within 1 mm of the minimum ground distance from each distinct query position.
+
+    Latitudes must lie in [-90, 90]; any longitude is allowed, and distances run
+    across 180 degrees and the poles.  Returns ``group..., q_lat, q_lon, _pid,
+    _plat, _plon, planar_dist, metres``; join back on group and position.
     """
-    g = index.group_cols
-    key = [*g, "_qlat", "_qlon"]
-    cand = (
-        queries.select(*g, F.col(q_lat).cast("double").alias("_qlat"), F.col(q_lon).cast("double").alias("_qlon"))
-        .where(F.col("_qlat").isNotNull() & F.col("_qlon").isNotNull())
-        .distinct()
-    )
-    settled_parts = []
-    by_query = Window.partitionBy(*key)
-    for level in fast_levels:
-        probed = _probe_block(cand, index, level)
-        probed = probed.withColumn("_m", F.min("planar_dist").over(by_query)).where(
-            F.col("_m").isNull() | (F.col("planar_dist") == F.col("_m"))
-        )
-        margin = _block_margin(F.col("_qlat"), F.col("_qlon"), level) - F.lit(_SETTLE_EPS)
-        probed = reuse(
-            probed.select(*key, "_pid", "_plat", "_plon", "planar_dist", (F.col("_m") < margin).alias("_settled"))
-        )
-        settled = probed.where(F.col("_settled")).drop("_settled")
-        settled_parts.append(_keep_nearest(settled, key, approx_ratio))
-        cand = probed.where(~F.coalesce(F.col("_settled"), F.lit(False))).select(*key).distinct()
-    rest = _keep_nearest(_branch_and_bound(cand, index, key, approx_ratio), key, approx_ratio)
-    out = rest
-    for part in settled_parts:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("_qlat", q_lat).withColumnRenamed("_qlon", q_lon)
+    key = [*index.group_cols, q_lat, q_lon]
+    near = cut_lineage(_near_cells(queries, index, q_lat, q_lon, ground=True), "near")
+    positions = queries.select(*key).distinct().select("*", *_query_cell(q_lat, q_lon))
+    pairs = positions.join(near, [*index.group_cols, "_kx", "_ky"], "inner").select(*key, F.inline("_near"))
+    pairs = pairs.withColumn("planar_dist", planar_dist(q_lat, q_lon, "_plat", "_plon"))
+    pairs = with_ground_metres(pairs, q_lat, q_lon, "_plat", "_plon", "metres")
+    least = F.min("metres").over(Window.partitionBy(*key))
+    tied = F.coalesce(F.col("metres") < F.col("_least") + TIE_TOLERANCE_M, F.col("_least").isNull())
+    return pairs.withColumn("_least", least).where(tied).drop("_least")
 
 
 def _level_for_radius(radius: Column) -> Column:

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import metres_to_degrees_bound, parse_fix_time, with_ground_metres
+from ..functions.geo import least_metres, parse_fix_time, with_ground_metres
 from . import ordered, spatial
 
 GATE_SLACK_M = 3.0
-TIE_TOLERANCE_M = 0.001
 
 
 def place_index(places: DataFrame) -> spatial.PointIndex:
@@ -32,10 +31,9 @@ def nearest_places(fixes: DataFrame, places: DataFrame, index: spatial.PointInde
     Repeated catalog rows and co-located places all tie and all appear.
     """
     index = index or place_index(places)
-    nn = spatial.nearest(fixes, index, "fix_lat", "fix_lon").select(
-        "fix_lat", "fix_lon", F.col("_pid").alias("poi_id"), "planar_dist"
+    matched = spatial.nearest(fixes, index, "fix_lat", "fix_lon").select(
+        *fixes.columns, F.col("_pid").alias("poi_id"), "planar_dist"
     )
-    matched = fixes.join(nn, ["fix_lat", "fix_lon"], "inner")
     catalog_rows = places.select(
         "poi_id", "name", F.col("latitude").alias("poi_lat"), F.col("longitude").alias("poi_lon")
     )
@@ -63,34 +61,19 @@ def detect(fixes: DataFrame, places: DataFrame, slack_m: float = GATE_SLACK_M,
     changes the result because the gate is applied to the nearest places only.
     """
     pairs = nearest_places(_can_visit(fixes, slack_m), places, index)
+    # Most pairs that fail the gate are told by a bound, so few long lines are measured.
+    pairs = pairs.where(least_metres("fix_lat", "fix_lon", "poi_lat", "poi_lon") < F.col("accuracy") + F.lit(slack_m))
     return _gate(with_metres(pairs), slack_m)
 
 
 def detect_geodesic(fixes: DataFrame, places: DataFrame, slack_m: float = GATE_SLACK_M,
                     index: spatial.PointIndex | None = None) -> DataFrame:
-    """Visits where each fix's nearest places are those at its minimum metres (1 mm ties), then the gate.
-
-    Only places within ``accuracy + slack`` metres can become visits, and the
-    nearest place in metres is never farther than the nearest place in degrees,
-    so every fix position searches a disc bounded by the smaller of the two;
-    the disc is converted to a planar radius and served by the grid range join.
-    """
+    """Visits where each fix's nearest places are those at its minimum metres (1 mm ties), then the gate."""
     index = index or place_index(places)
     fixes = _can_visit(fixes, slack_m)
-    positions = fixes.groupBy("fix_lat", "fix_lon").agg(F.max("accuracy").alias("_acc"))
-    nn = spatial.nearest(positions, index, "fix_lat", "fix_lon")
-    bound = with_ground_metres(nn, "fix_lat", "fix_lon", "_plat", "_plon", "_m").groupBy("fix_lat", "fix_lon").agg(
-        F.min("_m").alias("_m0")
+    best = spatial.nearest_by_ground(fixes, index, "fix_lat", "fix_lon").select(
+        "fix_lat", "fix_lon", F.col("_pid").alias("poi_id"), "planar_dist", "metres"
     )
-    positions = positions.join(bound, ["fix_lat", "fix_lon"], "inner")
-    reach_m = F.least(F.col("_acc") + F.lit(slack_m), F.col("_m0")) + F.lit(2 * TIE_TOLERANCE_M)
-    positions = positions.withColumn("_rdeg", metres_to_degrees_bound(reach_m, F.col("fix_lat")))
-    cands = spatial.within(positions.select("fix_lat", "fix_lon", "_rdeg"), index, "fix_lat", "fix_lon", F.col("_rdeg"))
-    cands = with_ground_metres(cands, "fix_lat", "fix_lon", "_plat", "_plon", "metres")
-    w = Window.partitionBy("fix_lat", "fix_lon")
-    best = cands.withColumn("_min", F.min("metres").over(w)).where(
-        F.col("metres") < F.col("_min") + F.lit(TIE_TOLERANCE_M)
-    ).select("fix_lat", "fix_lon", F.col("_pid").alias("poi_id"), "planar_dist", "metres")
     matched = fixes.join(best, ["fix_lat", "fix_lon"], "inner")
     catalog_rows = places.select(
         "poi_id", "name", F.col("latitude").alias("poi_lat"), F.col("longitude").alias("poi_lon")
@@ -102,6 +85,8 @@ VISIT_COLUMNS = [
     "poi_id", "name", "poi_lat", "poi_lon", "fix_id", "accuracy", "altitude", "fix_lat", "fix_lon",
     "planar_dist", "metres",
 ]
+#: What the reports by device and time need besides, as stored with the fix.
+SOURCE_COLUMNS = ["device_id", "timestamp"]
 
 
 def counts_by_name(visits: DataFrame) -> DataFrame:
@@ -115,23 +100,17 @@ def counts_by_node(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_device(visits: DataFrame, raw_fixes: DataFrame) -> DataFrame:
-    """Attach the storing device of each visit's fix (the fix store's id is the fix id)."""
-    devices = raw_fixes.select(F.col("id").alias("fix_id"), "device_id", "timestamp")
-    return visits.join(devices, "fix_id", "inner")
-
-
-def counts_by_local_hour(visits: DataFrame, raw_fixes: DataFrame, zone: str) -> DataFrame:
+def counts_by_local_hour(visits: DataFrame, zone: str) -> DataFrame:
     """Visit rows per place name and hour (0 to 23) on the clocks of ``zone``; fixes without a valid time are left out."""
     # Clock times without a zone: the hour does not depend on the session's time zone.
     since_1970 = F.make_dt_interval(secs=F.unix_seconds(parse_fix_time("timestamp")).cast("decimal(18,6)"))
     at = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
-    timed = with_device(visits, raw_fixes).select("name", F.hour(at).alias("hour")).where("hour IS NOT NULL")
+    timed = visits.select("name", F.hour(at).alias("hour")).where("hour IS NOT NULL")
     return timed.groupBy("name", "hour").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def counts_by_device(visits: DataFrame, raw_fixes: DataFrame) -> DataFrame:
-    v = with_device(visits, raw_fixes).where(F.col("device_id").isNotNull())
+def counts_by_device(visits: DataFrame) -> DataFrame:
+    v = visits.where(F.col("device_id").isNotNull())
     return v.groupBy("device_id", "name").agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -152,13 +131,13 @@ def by_category(visits: DataFrame, place_tags: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("visits") / total)
 
 
-def stays(visits: DataFrame, raw_fixes: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def stays(visits: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Runs of one device's visits to one place name with gaps of at most ``gap_seconds``.
 
     Uses the skew-safe previous-row scan, so one device visiting one chain all
     the time is spread over many tasks instead of one.
     """
-    v = with_device(visits, raw_fixes).where(F.col("device_id").isNotNull())
+    v = visits.where(F.col("device_id").isNotNull())
     v = v.select("device_id", "name", "fix_id", parse_fix_time("timestamp").alias("fix_time"))
     v = v.where(F.col("fix_time").isNotNull()).distinct()
     keys = ["device_id", "name"]

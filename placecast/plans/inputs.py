@@ -74,7 +74,7 @@ class Inputs:
     def visits(self) -> DataFrame:
         """Visit table of the preprocessing job (catalog with repeats)."""
         found = visits.detect(self.flat_points, self.catalog, index=self.place_index)
-        return cut_lineage(found.select(*visits.VISIT_COLUMNS), "visits")
+        return cut_lineage(found.select(*visits.VISIT_COLUMNS, *visits.SOURCE_COLUMNS), "visits")
 
     @cached_property
     def node_visits(self) -> DataFrame:

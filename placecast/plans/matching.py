@@ -199,7 +199,7 @@ def visits_per_place_node(spark: SparkSession, base_dir: str) -> DataFrame:
 def visit_counts_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit rows per (device, place name)."""
     inp = Inputs(spark, base_dir)
-    return visits.counts_by_device(inp.visits, inp.raw_fixes)
+    return visits.counts_by_device(inp.visits)
 
 
 def visits_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,19 +211,19 @@ def visits_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def dwell_by_hour_of_day(spark: SparkSession, base_dir: str, zone: str = "Europe/Warsaw") -> DataFrame:
     """When each place is frequented: visits per place name and local hour of day."""
     inp = Inputs(spark, base_dir)
-    return visits.counts_by_local_hour(inp.visits, inp.raw_fixes, zone)
+    return visits.counts_by_local_hour(inp.visits, zone)
 
 
 def place_stays(spark: SparkSession, base_dir: str, gap_seconds: int = 300) -> DataFrame:
     """Visit sessions per (device, name) separated by gaps over ``gap_seconds``."""
     inp = Inputs(spark, base_dir)
-    return visits.stays(inp.visits, inp.raw_fixes, gap_seconds)
+    return visits.stays(inp.visits, gap_seconds)
 
 
 def approx_distinct_devices_per_place(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct devices per visited place name."""
     inp = Inputs(spark, base_dir)
-    return approx.distinct_devices_per_name(visits.with_device(inp.visits, inp.raw_fixes))
+    return approx.distinct_devices_per_name(inp.visits)
 
 
 def approx_top_places(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -234,8 +234,6 @@ def approx_top_places(spark: SparkSession, base_dir: str, k: int = 20) -> DataFr
 def approx_nearest_poi(spark: SparkSession, base_dir: str, ratio: float = 1.1) -> DataFrame:
     """For each clean fix, one place within ``ratio`` times the nearest planar distance."""
     inp = Inputs(spark, base_dir)
-    nn = approx.nearly_nearest(inp.flat_points.select("fix_lat", "fix_lon"), inp.place_index, ratio)
-    return inp.flat_points.select("fix_id", "fix_lat", "fix_lon").join(nn, ["fix_lat", "fix_lon"]).select(
-        "fix_id", F.col("_pid").alias("poi_id"), "planar_dist"
-    )
+    nn = approx.nearly_nearest(inp.flat_points.select("fix_id", "fix_lat", "fix_lon"), inp.place_index, ratio)
+    return nn.select("fix_id", F.col("_pid").alias("poi_id"), "planar_dist")
 

@@ -147,11 +147,8 @@ def persist_and_reload_model(spark: SparkSession, base_dir: str, path: str | Non
     """Save model and dictionary together, reload both, and score before and after."""
     path = path or f"{new_run_dir(spark, 'model')}/model"
     trained = train_from(Inputs(spark, base_dir), seed)
-    items = trained.items.persist()
-    before = trained.predictions().select("item_id", F.col("prediction").alias("before"))
-    before = before.persist()
-    before.count()
-    ratings.save_model(trained.model, items, path)
+    before = cut_lineage(trained.predictions().select("item_id", F.col("prediction").alias("before")), "predictions")
+    ratings.save_model(trained.model, trained.items, path)
     model, loaded_items = ratings.load_model(spark, path)
     after = ratings.predict(model, trained.ratings).select("item_id", F.col("prediction").alias("after"))
     return loaded_items.join(before, "item_id").join(after, "item_id").select("item_id", "name", "before", "after")
@@ -183,7 +180,7 @@ class DeviceModel:
 def device_model(inp: Inputs, seed: int = 0) -> DeviceModel:
     """Device ids are 64-bit, so each device gets a dense model user index first."""
     items = inp.items
-    per_device = visits.counts_by_device(inp.visits, inp.raw_fixes)
+    per_device = visits.counts_by_device(inp.visits)
     devices = ordered.dense_index(per_device.select("device_id").distinct(), ["device_id"], out="user_idx")
     rows = per_device.join(devices, "device_id").join(items, "name").select(
         F.col("user_idx").cast("int").alias("user_id"), "item_id", F.col("visits").cast("double").alias("rating")

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -92,12 +91,3 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     path = f"{shared_dir(spark)}/placecast/lineage/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep an intermediate that several branches of one plan read (memory, spilling to disk).
-
-    A lost executor only costs a recompute of its cached partitions from the
-    (short) lineage, so results stay whole.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

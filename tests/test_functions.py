@@ -133,11 +133,12 @@ def test_long_lines_iterate(spark):
     assert got[2] == pytest.approx(18.435, abs=0.01)
 
 
-def test_degree_bound_contains_metre_disc(spark):
-    df = spark.createDataFrame([(51.75, 100.0), (0.0, 2000.0), (80.0, 500.0), (89.5, 100000.0)], "lat double, m double")
-    got = [r.r for r in df.select(geo.metres_to_degrees_bound("m", "lat").alias("r")).collect()]
-    assert got[0] > 100.0 / 111319.0 / math.cos(math.radians(51.75)) * 0.99
-    assert got[3] is None  # the disc reaches the pole: unbounded
+def test_least_metres_is_a_close_lower_bound(spark):
+    rows = [(51.75, 19.45, 51.7501, 19.4502), (0.0, 179.9, 0.0, -179.9), (89.9, 0.0, 89.9, 180.0), (51.7, 19.4, 10.0, -60.0), (5.0, 5.0, 5.0, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    df = geo.with_ground_metres(df, "a", "b", "c", "d", "m").withColumn("low", geo.least_metres("a", "b", "c", "d"))
+    for r in df.collect():
+        assert 0.98 * r.m <= r.low <= r.m
 
 
 def test_a_final_newline_is_not_part_of_a_number_time_or_point(spark):

@@ -79,8 +79,19 @@ def test_visits_by_local_hour(spark):
 
     fixes = spark.createDataFrame(
         [(1, 5, "2026-01-10 23:59:59.999Z"), (2, None, "2026-07-10 23:10:00Z"), (3, 5, "null"), (4, 5, "2026-01-11 23:00:00Z")],
-        "id long, device_id long, timestamp string",
+        "fix_id long, device_id long, timestamp string",
     )
     seen = spark.createDataFrame([(1, "A"), (1, "A"), (2, "A"), (3, "A"), (4, "B")], "fix_id long, name string")
-    got = visits.counts_by_local_hour(seen, fixes, "Europe/Warsaw").collect()
+    got = visits.counts_by_local_hour(seen.join(fixes, "fix_id"), "Europe/Warsaw").collect()
     assert sorted(map(tuple, got)) == [("A", 0, 2), ("A", 1, 1), ("B", 0, 1)]
+
+
+def test_reports_by_device(spark, base):
+    # Device 11 visits the twins once each; device 12 visits the repeated catalog row of Chain.
+    got = {(r.device_id, r.name): r.visits for r in matching.visit_counts_per_device(spark, base).collect()}
+    assert got == {(11, "Twin A"): 1, (11, "Twin B"): 1, (12, "Chain"): 2}
+    stays = {(r.device_id, r.name): r.n_fixes for r in matching.place_stays(spark, base).collect()}
+    assert stays == {(11, "Twin A"): 1, (11, "Twin B"): 1, (12, "Chain"): 1}
+    devices = {r.name: r.devices_est for r in matching.approx_distinct_devices_per_place(spark, base).collect()}
+    assert devices == {"Twin A": 1, "Twin B": 1, "Chain": 1}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # nothing stays cached after a report

@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from placecast.functions.geo import vincenty_numpy
 from placecast.operators import spatial
 
 
@@ -103,3 +105,35 @@ def test_within_with_per_query_radius(spark):
     want = {(qid, pid) for qid, qlat, qlon, r in queries for pid, plat, plon in pts
             if r is None or math.sqrt((qlat - plat) ** 2 + (qlon - plon) ** 2) <= r}
     assert got == want
+
+
+def test_nearest_by_ground_matches_brute_force_around_the_world(spark):
+    rnd = random.Random(23)
+    pts = _points(rnd, 150)
+    pts += [(500, 10.0, -179.9999), (501, 10.0, 179.99), (502, 89.99, 10.0), (503, 89.9, -170.0), (504, *pts[0][1:])]
+    queries = [q[1:] for q in _points(rnd, 60)] + [
+        (10.0, 179.9999), (10.0, -179.995),  # the nearest place lies across 180 degrees
+        (89.95, -171.0), (89.999, 190.0), (90.0, 0.0),  # around the pole
+        (51.7, 379.4), (51.7, -340.6),  # longitudes beyond a full turn
+        (15.0, -20.0), (40.0, 80.0), pts[0][1:],  # thousands of kilometres away; on two places at once
+    ]
+    index = spatial.index_points(spark.createDataFrame(pts, "pid long, lat double, lon double"), "pid", "lat", "lon")
+    got = {}
+    for r in spatial.nearest_by_ground(spark.createDataFrame(queries, "qlat double, qlon double"), index, "qlat", "qlon").collect():
+        got.setdefault((r.qlat, r.qlon), {})[r._pid] = r.metres
+    plat, plon = np.array([p[1] for p in pts]), np.array([p[2] for p in pts])
+    for qlat, qlon in queries:
+        metres = vincenty_numpy(np.full(len(pts), qlat), np.full(len(pts), qlon), plat, plon)
+        near = {pts[i][0] for i in np.flatnonzero(metres < metres.min() + 0.001)}
+        assert set(got[(qlat, qlon)]) == near
+        assert min(got[(qlat, qlon)].values()) == pytest.approx(metres.min(), abs=0.001)
+
+
+def test_remote_queries_keep_few_places(spark):
+    rnd = random.Random(29)
+    pts = _points(rnd, 2000)
+    index = spatial.index_points(spark.createDataFrame(pts, "pid long, lat double, lon double"), "pid", "lat", "lon")
+    far = spark.createDataFrame([(15.0, -20.0), (-33.0, 151.0)], "qlat double, qlon double")
+    for ground in (False, True):
+        kept = spatial._near_cells(far, index, "qlat", "qlon", ground=ground).select(F.size("_near")).collect()
+        assert len(kept) == 2 and max(r[0] for r in kept) <= 5
