@@ -2,32 +2,23 @@
 
 * distinct devices per place name: HyperLogLog++ (``approx_count_distinct``)
 * accuracy quantiles per device: Greenwald-Khanna style ``percentile_approx``
-* most visited names: mergeable Misra-Gries summaries, one per partition,
-  merged by a sum and one threshold subtraction, so no full count per name is
-  ever shuffled; with ``counters`` counters the estimate of every name is at
-  most ``total / (counters + 1)`` below its true count
+* most visited names: a frequent-items sketch (``approx_top_k``), so no full
+  count per name is ever shuffled; with ``counters`` counters every estimate is
+  within ``3.5 * total / counters`` of its true count
 * nearly nearest place: branch-and-bound with eager pruning (``spatial``)
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_number
 from . import spatial
 
-# The pandas functions below run in Python workers; ship this module's code with them so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HLL_RELATIVE_SD = 0.02
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_COUNTERS = 4_000
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def distinct_devices_per_name(visits_with_device: DataFrame) -> DataFrame:
@@ -48,37 +39,10 @@ def accuracy_quantiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counts: pd.Series, counters: int) -> pd.Series:
-    """Reduce exact or merged counts to at most ``counters`` entries (Misra-Gries decrement)."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    threshold = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - threshold
-    return kept[kept > 0]
-
-
-def _partition_summaries(counters: int):
-    def summarize(batches):
-        total = pd.Series(dtype="int64")
-        for pdf in batches:
-            part = pdf["name"].value_counts(dropna=False)
-            total = part if total.empty else total.add(part, fill_value=0)
-            total = _misra_gries(total.astype("int64"), counters)
-        if not total.empty:
-            yield pd.DataFrame({"name": total.index.astype(object), "c": total.values.astype("int64")})
-    return summarize
-
-
 def top_names_approx(visits: DataFrame, k: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Up to k names with the largest estimated visit counts."""
-    parts = visits.select("name").mapInPandas(_partition_summaries(counters), "name string, c long")
-    merged = parts.groupBy("name").agg(F.sum("c").alias("c"))
-    # One threshold subtraction over the merged summaries keeps the error bound of a single summary.
-    kth = merged.orderBy(F.desc("c")).offset(counters).limit(1).collect()
-    threshold = kth[0]["c"] if kth else 0
-    est = merged.select("name", (F.col("c") - F.lit(threshold)).alias("visits_est")).where("visits_est > 0")
-    return est.orderBy(F.desc("visits_est"), F.asc("name")).limit(int(k))
+    top = visits.agg(F.expr(f"approx_top_k(name, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("name"), F.col("count").alias("visits_est"))
 
 
 def nearly_nearest(fixes: DataFrame, index: spatial.PointIndex, ratio: float = 1.1) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, fixes, ingest
+from ..operators import approx, fixes, ingest, recovery
 from ..sources.stages import new_run_dir, path_exists, write_table
 from .inputs import Inputs
 
@@ -234,3 +234,8 @@ def ingest_upload_batches(spark: SparkSession, base_dir: str, workdir: str | Non
     """Accepted upload fixes appended to the store with new keys; rejected batches quarantined."""
     workdir = workdir or new_run_dir(spark, "ingest")
     return ingest_job(spark, base_dir, f"{workdir}/store_appends", f"{workdir}/quarantine")
+
+
+def recover_rejected_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable fixes of rejected upload batches, so that one bad element or a cut-off upload does not lose the rest."""
+    return recovery.recover_fixes(Inputs(spark, base_dir).batches)

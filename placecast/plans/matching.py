@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, fixes, osm, spatial, visits
+from ..operators import approx, covisits, fixes, osm, spatial, visits
+from ..sources import ranges
 from ..sources.stages import materialize, new_run_dir
 from .catalog import CATALOG_SQL, POI_NODES_SQL, poi_columns_sql
 from .fix_store import number_sql, fix_time_sql
@@ -121,6 +124,17 @@ SELECT device_id, name, min(fix_time) AS start, max(fix_time) AS "end", count(DI
 FROM s GROUP BY device_id, name, stay
 """
 
+COVISITED_PLACES_SQL = f"""
+WITH v AS (SELECT device_id, name FROM ({VISIT_COUNTS_PER_DEVICE_SQL})),
+n AS (SELECT name, count(*) AS devices FROM v GROUP BY name),
+s AS (SELECT a.name, b.name AS other_name, count(*) AS shared_devices
+      FROM v a JOIN v b ON a.device_id = b.device_id AND a.name <> b.name GROUP BY ALL),
+j AS (SELECT s.*, shared_devices / (n.devices + o.devices - shared_devices) AS similarity
+      FROM s JOIN n ON n.name = s.name JOIN n o ON o.name = s.other_name),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY name ORDER BY similarity DESC, other_name) AS INTEGER) AS rank FROM j)
+SELECT name, rank, other_name, shared_devices, similarity FROM r WHERE rank <= 10
+"""
+
 
 # ----------------------------------------------------------------------------- jobs
 
@@ -138,7 +152,7 @@ def preprocess_job(spark: SparkSession, base_dir: str, workdir: str, reuse: bool
     members = materialize(osm.poi_way_members(osm.normalize_ways(raw_ways)), f"{workdir}/way_members", reuse)
     pois = osm.poi_nodes(nodes)
     catalog = materialize(osm.catalog(pois, members), f"{workdir}/catalog", reuse)
-    located = materialize(fixes.fix_points(raw_fixes), f"{workdir}/located_fixes", reuse)
+    located = materialize(fixes.fix_points(raw_fixes), f"{workdir}/fixes", reuse)
     index = visits.place_index(catalog)
     found = visits.detect(fixes.flat_points(located), catalog, index=index).select(*visits.VISIT_COLUMNS)
     return materialize(found, f"{workdir}/visits", reuse)
@@ -237,3 +251,23 @@ def approx_nearest_poi(spark: SparkSession, base_dir: str, ratio: float = 1.1) -
     nn = approx.nearly_nearest(inp.flat_points.select("fix_id", "fix_lat", "fix_lon"), inp.place_index, ratio)
     return nn.select("fix_id", F.col("_pid").alias("poi_id"), "planar_dist")
 
+
+def covisited_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each place name, the names whose visitors overlap most with its own."""
+    return covisits.covisited_names(Inputs(spark, base_dir).visits, k)
+
+
+#: Stage tables of the preprocessing job and the keys they are looked up by.
+STAGE_KEYS = {"nodes": "id", "way_members": "node_id", "catalog": "poi_id", "fixes": "id", "visits": "poi_id"}
+
+
+def range_layout(spark: SparkSession, base_dir: str, n: int = 16, workdir: str | None = None) -> DataFrame:
+    """Write the preprocessing job's stage tables in key ranges, so that reads by key skip most files; lists the ranges."""
+    workdir = workdir or new_run_dir(spark, "ranges")
+    preprocess_job(spark, base_dir, workdir)
+    listed = [
+        ranges.write_ranges(spark.read.parquet(f"{workdir}/{stage}"), f"{workdir}/by_key/{stage}", key, n)
+        .select(F.lit(stage).alias("stage"), "range_no", "min_key", "max_key", "n_rows")
+        for stage, key in STAGE_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, listed)

@@ -94,4 +94,6 @@ def test_reports_by_device(spark, base):
     assert stays == {(11, "Twin A"): 1, (11, "Twin B"): 1, (12, "Chain"): 1}
     devices = {r.name: r.devices_est for r in matching.approx_distinct_devices_per_place(spark, base).collect()}
     assert devices == {"Twin A": 1, "Twin B": 1, "Chain": 1}
+    top = {r.name: r.visits_est for r in matching.approx_top_places(spark, base, 1).collect()}
+    assert top == {"Chain": 2}
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # nothing stays cached after a report
