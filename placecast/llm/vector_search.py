@@ -37,8 +37,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, key: str, vector:
     """For each query the ``k`` other rows of ``vectors`` with the largest inner product, ties to the smaller key.
 
     Both tables hold ``key`` (distinct long) and ``vector`` (array of whole
-    numbers); a row never meets the row of its own key.  Rows whose vector is null
-    or holds a null take no part; shorter vectors count as padded with zeros.
+    numbers); a row never meets the row of its own key.  Rows without a key and
+    rows whose vector is null or holds a null take no part; shorter vectors count as padded with zeros.
     Returns query_id, rank (from 1), ``key`` and score; fewer than ``k`` rows for
     a query if there are fewer candidates.  Both inputs are read repeatedly: pass
     stored tables.
@@ -47,7 +47,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, key: str, vector:
 
     def usable(df: DataFrame) -> DataFrame:
         v = F.col(vector).cast("array<long>")
-        return df.select(F.col(key).alias("id"), v.alias("v")).where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull()))
+        return df.select(F.col(key).alias("id"), v.alias("v")).where(F.col("id").isNotNull() & F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull()))
 
     queries, vectors = usable(queries), usable(vectors)
     norm = F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x)

@@ -50,7 +50,7 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ROWS_PER_BLOCK", 100)
     rng = np.random.default_rng(4)
     data = {i: rng.integers(-9, 9, 5).tolist() for i in range(300)} | {i: [3, 3, 3, 3, 3] for i in range(300, 340)}
-    df = spark.createDataFrame([*data.items(), (900, None), (901, [1, None])], "id long, v array<int>")
+    df = spark.createDataFrame([*data.items(), (900, None), (901, [1, None]), (None, [9] * 5)], "id long, v array<int>")
     got = {tuple(r) for r in vector_search.top_inner_products(df.where("id % 10 = 0"), df, "id", "v", 4).collect()}
     want = set()
     for q in range(0, 340, 10):
