@@ -7,8 +7,8 @@ become candidates; candidates are compared on their full shingle sets.
 
 Texts with equal sets count as one from the start.  Candidates form clusters,
 and large clusters are compared block against block, so no task grows with the
-largest group of copies.  A comparison returns just enough links to connect what
-is connected, never all pairs.
+largest group of copies.  A comparison returns each text with the smallest one
+that links lead to, never all pairs.
 """
 
 from __future__ import annotations
@@ -54,11 +54,11 @@ def bands(grams: np.ndarray) -> np.ndarray:
     return band
 
 
-def linking_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links (similarity of at least ``percent``) that connect all texts which any links connect.
+def linked_texts(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(first, other) for every text that links (similarity of at least ``percent``) connect with an earlier one.
 
-    A search from one text compares it with all texts not yet reached, then goes
-    on from those it reached.
+    ``first`` is the earliest text that links lead to.  A search from it compares
+    it with all texts not yet reached, then goes on from those it reached.
     """
     size = np.array([len(s) for s in sets])
     values, gram = np.unique(np.concatenate(sets), return_inverse=True)
@@ -79,10 +79,21 @@ def linking_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
             linked = np.flatnonzero(left & (100 * common >= percent * (size[one] + size - common)))
             left[linked] = False
             reached.extend(linked)
-            found.extend((one, other) for other in linked)
+            found.extend((start, other) for other in linked)
     return found
 
 
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """Connect the same nodes as ``pairs`` (id, first) do, with far fewer links where many nodes share few firsts.
+
+    A node and all its firsts belong together: one link from each of them to the
+    smallest first says the same.
+    """
+    lowest = F.min("first").over(Window.partitionBy("id"))
+    starred = cut_lineage(pairs.withColumn("lowest", lowest), "stars")
+    return starred.select("id", "lowest").union(starred.select("first", "lowest")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -120,11 +131,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     keys = cut_lineage(keys, "keys")
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
     shared_by = keys.join(buckets, "key").select("id", "first").distinct()
-    # A text and the firsts of its buckets belong together: one link from each of them to the smallest says the same.
-    lowest = F.min("first").over(Window.partitionBy("id"))
-    starred = cut_lineage(shared_by.withColumn("lowest", lowest), "candidates")
-    candidates = starred.select("id", "lowest").union(starred.select("first", "lowest")).distinct()
-    clusters = components(candidates, "id", "lowest")
+    clusters = components(_to_smallest(shared_by), "id", "lowest")
 
     # A cluster of n texts is dealt to about n / max(_BLOCK, 1.5 * sqrt(n)) blocks; every two blocks meet in one task.
     sizes = clusters.groupBy("component").agg(F.count("node").alias("n"))
@@ -150,12 +157,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id")
         ids = group["id"].to_numpy()
-        pairs = linking_pairs([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
+        pairs = linked_texts([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
+        return pd.DataFrame([(ids[other], ids[first]) for first, other in pairs], columns=["id", "first"], dtype="int64")
 
-    links = meetings.groupBy("component", "low", "high").applyInPandas(link, "a long, b long")
-    joined = components(links, "a", "b")
+    # In a large group every text is linked once in each of its block's meetings.
+    links = meetings.groupBy("component", "low", "high").applyInPandas(link, "id long, first long").distinct()
+    joined = components(_to_smallest(links), "id", "lowest")
     groups = texts.select(*same, F.col("first.id").alias("node")).join(joined, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id")
     )

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from placecast.llm import common, contamination, licenses, near_duplicates, packing, quality, repeated_text, token_counts
 
@@ -73,7 +74,9 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert not {14, 15} & {r.doc_id for r in left}
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [100, 2])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", block)  # small blocks spread each group over several
     rng = random.Random(3)
     texts = [*ODD, "a b c", "A b  c", "a b"]
     for seed in range(4):
