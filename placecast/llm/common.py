@@ -26,7 +26,8 @@ class Hashes:
 
     The hash of a substring is a polynomial over its bytes (modulo 2**64), taken
     as the difference of two prefix values and shifted to position 0.  Equal
-    substrings have equal hashes wherever they stand.
+    substrings have equal hashes wherever they stand.  Instead of bytes (uint8) the
+    string can hold hashes (uint64), such as those of words.
     """
 
     _base = 0x9E3779B97F4A7C15
@@ -42,7 +43,8 @@ class Hashes:
             Hashes._up = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, self._base, np.uint64)])
             Hashes._down = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, self._inverse, np.uint64)])
         self.prefix = np.zeros(n + 1, np.uint64)
-        np.cumsum(self._code[data] * self._up[:n], out=self.prefix[1:])
+        codes = self._code[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * self._up[:n], out=self.prefix[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.prefix[end] - self.prefix[start]) * self._down[start])
@@ -60,13 +62,18 @@ NOT_SPACE = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
 LETTERS = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
-def word_ids(text: bytes, part_of_word: np.ndarray = NOT_SPACE) -> np.ndarray:
-    """64-bit ids of the text's words in order, A-Z lower-cased, the same in every process."""
-    data = LOWER[np.frombuffer(text, np.uint8)]
+def word_edges(data: np.ndarray, part_of_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text (uint8) start and end."""
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = part_of_word[data]
     edge = np.diff(inside)
-    return Hashes(data).of(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+
+
+def word_ids(text: bytes, part_of_word: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """64-bit ids of the text's words in order, A-Z lower-cased, the same in every process."""
+    data = LOWER[np.frombuffer(text, np.uint8)]
+    return Hashes(data).of(*word_edges(data, part_of_word))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

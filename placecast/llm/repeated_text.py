@@ -11,6 +11,9 @@ decides most of the suffixes between them:
 3. Only around the ends of repeats the next, denser sample is compared, down to
    single bytes.
 
+The same search runs on a text's words instead of its bytes, where a passage is
+long by its number of words.
+
 Spark's external sort and hash aggregation hold the suffix tuples, so their
 number is not bound by memory, and a string repeated in very many documents is
 counted before it is shuffled.
@@ -19,7 +22,7 @@ counted before it is shuffled.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,37 +30,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
-from .common import Hashes, may_contain, membership_filter, mix, read, utf8
+from .common import Hashes, may_contain, membership_filter, mix, read, utf8, word_edges
 
 LENGTH = 400
-#: Each sampled suffix stands for at most WIDTH positions up to it; the next sample takes every STEP-th of them.
+#: Passages of more than 50 words are long, however few bytes they have.
+WORDS = 51
+#: Each sampled suffix stands for at most WIDTH positions up to it (fewer for short strings); the next sample takes every STEP-th of them.
 WIDTH, STEP, GRAM = 128, 8, 16
 _PLACE = np.uint64((1 << 31) - 1)
 _ROWS = "id long, at int, window long, whole boolean, cell long"
 
 
+def text_bytes(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, np.uint8)
+
+
+def text_words(text: bytes) -> np.ndarray:
+    """Hashes of the text's words (runs without white space) as they are written."""
+    data = text_bytes(text)
+    return Hashes(data).of(*word_edges(data))
+
+
 class Suffixes:
-    """A text's cells: runs of suffixes whose next WIDTH grams have the same least one.
+    """A text's cells: runs of suffixes whose next ``width`` grams have the same least one.
+
+    The text is given as its bytes or words; positions and lengths count these.
 
     last: the last position of each cell (the sampled suffix); before: the last
     position of the cell before it; key: a hash of the bytes that the windows of
     all suffixes of the cell share.
     """
 
-    def __init__(self, text: bytes, length: int):
-        self.hashes = Hashes(np.frombuffer(text, np.uint8))
+    def __init__(self, text: np.ndarray, length: int):
+        self.hashes = Hashes(text)
         self.length, self.windows = length, len(text) - length + 1
         least = self.hashes.windows(GRAM)
         least = (least & ~_PLACE) | np.arange(len(least), dtype=np.uint64)
+        # A window must hold all grams that decide where its cell ends.
+        width = min(WIDTH, 1 << ((length - GRAM) // 2).bit_length() - 1)
         reach = 1
-        while reach < WIDTH:
+        while reach < width:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
         last = np.flatnonzero(np.diff(least & _PLACE))
         before = np.r_[-1, last[:-1]]
         starts = before + 1 < self.windows
         self.last, self.before = last[starts], before[starts]
-        self.key = self.hashes.of(self.last, self.last + length - WIDTH)
+        self.key = self.hashes.of(self.last, self.last + length - width)
 
     def rows(self, at: np.ndarray, cell: np.ndarray) -> dict[str, np.ndarray]:
         """Suffix tuples; where no whole window starts, the cell's key stands in for its hash."""
@@ -76,7 +95,7 @@ class Suffixes:
         return at, cell, self.hashes.of(at, at + self.length - STEP)
 
 
-def _each_text(docs: DataFrame, length: int, rows_of, schema: str) -> DataFrame:
+def _each_text(docs: DataFrame, length: int, units: Callable[[bytes], np.ndarray], rows_of, schema: str) -> DataFrame:
     """Apply ``rows_of`` (Suffixes to columns) to every text that is long enough."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,7 +107,10 @@ def _each_text(docs: DataFrame, length: int, rows_of, schema: str) -> DataFrame:
                 return pd.DataFrame({"id": np.repeat(ids, counts)} | columns)
 
             for one, text in zip(b["id"], b["text"]):
-                parts.append(rows_of(Suffixes(text, length)))
+                data = units(text)
+                if len(data) < length:
+                    continue
+                parts.append(rows_of(Suffixes(data, length)))
                 counts.append(len(parts[-1]["cell"]))
                 ids.append(one)
                 if sum(counts[-100:]) > 200_000:
@@ -125,18 +147,19 @@ def _open_stretches(rows: DataFrame, length: int) -> DataFrame:
     return sided.where(f"cell IS NOT NULL AND NOT coalesce(high - low <= {length}, false)").select("id", "at", "cell")
 
 
-def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_starts(docs: DataFrame, length: int = LENGTH, units: Callable[[bytes], np.ndarray] = text_bytes) -> DataFrame:
     """Positions (id, at) whose windows of ``length`` bytes occur more than once and together cover all repeated bytes.
 
-    ``docs`` holds id (long, distinct) and text (binary, not null).
+    ``docs`` holds id (long, distinct) and text (binary, not null).  With
+    ``text_words`` as ``units``, positions and ``length`` count words.
     """
-    if length < 2 * WIDTH + GRAM:
-        raise ValueError(f"strings must have at least {2 * WIDTH + GRAM} bytes")
+    if length < 2 * STEP + GRAM:
+        raise ValueError(f"strings must have at least {2 * STEP + GRAM} bytes or words")
     share = docs.sparkSession.sparkContext.broadcast
     def store(rows_of) -> DataFrame:
-        return cut_lineage(_each_text(docs, length, rows_of, _ROWS), "suffixes")
+        return cut_lineage(_each_text(docs, length, units, rows_of, _ROWS), "suffixes")
 
-    keys = _each_text(docs, length, lambda s: {"cell": s.key.view(np.int64)}, "id long, cell long")
+    keys = _each_text(docs, length, units, lambda s: {"cell": s.key.view(np.int64)}, "id long, cell long")
     shared = share(membership_filter(_repeated_cells(keys), "cell"))
 
     def sampled(s: Suffixes) -> dict:
@@ -180,35 +203,57 @@ def covered_runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), (starts[np.r_[first[1:], True]] + length).tolist()))
 
 
-def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def _joined(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The runs in order, those that touch as one."""
+    out = []
+    for a, z in sorted(runs):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(z, out[-1][1]))
+        else:
+            out.append((a, z))
+    return out
+
+
+def cut_repeats(
+    docs: DataFrame, text: str = "text", length: int = LENGTH, whole_characters: bool = False, words: int | None = None
+) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts anywhere else, in the same text or another.
 
     All occurrences are cut, judged on the input; strings never cross texts.  Adds
     kept (binary: the remaining bytes) and spans (array of from and to: the
     maximal runs cut) to every row; columns of these names are replaced, all
     others stay.  With ``whole_characters`` a character cut in part stays, so that
-    kept is valid text.  Null counts as an empty text, and repeated rows are
+    kept is valid text.  With ``words``, passages of that many words that occur more
+    than once are cut too, with the white space after them, however few bytes they
+    have; other white space between the same words makes no difference.  Null counts as an empty text, and repeated rows are
     repeats of each other.  ``docs`` is read repeatedly: pass a stored table.
     """
-    docs = docs.drop("kept", "spans", "_row", "_starts", "_cut")
+    docs = docs.drop("kept", "spans", "_row", "_starts", "_words", "_cut")
     # Equal rows share this id; their positions are equal too.
     docs = docs.withColumn("_row", F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith("map")]))
     plain = docs.select(F.col("_row").alias("id"), utf8(text).alias("text"))
-    starts = repeated_starts(plain, length).groupBy("id").agg(F.collect_list("at").alias("_starts")).withColumnRenamed("id", "_row")
+    none = F.lit(None).cast("int")
+    found = repeated_starts(plain, length).select("id", "at", none.alias("word"))
+    if words:
+        found = found.union(repeated_starts(plain, words, text_words).select("id", none, "at"))
+    starts = found.groupBy(F.col("id").alias("_row")).agg(F.collect_list("at").alias("_starts"), F.collect_list("word").alias("_words"))
 
     @F.pandas_udf("kept binary, spans array<struct<from:int,to:int>>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, word_starts: pd.Series) -> pd.DataFrame:
         rows = []
-        for data, at in zip(texts, starts):
+        for data, at, words_at in zip(texts, starts, word_starts):
             runs = covered_runs(np.asarray(at, np.int64), length) if at is not None and len(at) else []
             if whole_characters:
                 inner = lambda i: i < len(data) and data[i] & 0xC0 == 0x80
                 runs = [(next(i for i in range(a, a + 5) if not inner(i)), next(i for i in range(z, z - 5, -1) if not inner(i))) for a, z in runs]
+            if words_at is not None and len(words_at):
+                begin = np.r_[word_edges(text_bytes(data))[0], len(data)].tolist()
+                runs = _joined(runs + [(begin[a], begin[z]) for a, z in covered_runs(np.asarray(words_at, np.int64), words)])
             edges = [0, *[e for run in runs for e in run], len(data)]
             rows.append((b"".join(data[a:z] for a, z in zip(edges[::2], edges[1::2])), [{"from": a, "to": z} for a, z in runs]))
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
-    joined = docs.join(starts, "_row", "left").withColumn("_cut", cut(utf8(text), "_starts"))
+    joined = docs.join(starts, "_row", "left").withColumn("_cut", cut(utf8(text), "_starts", "_words"))
     return joined.select(*[c for c in docs.columns if c != "_row"], "_cut.kept", "_cut.spans")
 
 
@@ -223,10 +268,13 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """The documents without their repeated passages; a document that consists of nothing else is dropped."""
-    cut = cut_repeats(docs, whole_characters=True)
+    """The documents without their repeated passages; a document that consists of nothing else is dropped.
+
+    Passages count from WORDS words or LENGTH bytes, which text without spaces reaches first.
+    """
+    cut = cut_repeats(docs, whole_characters=True, words=WORDS)
     left = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return (
-        cut.withColumn("text", left).where("size(spans) = 0 OR trim(text) <> ''")
+        cut.withColumn("text", left).where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
     )

@@ -74,6 +74,35 @@ def test_repeated_strings_are_cut_exactly(spark):
     assert not {14, 15} & {r.doc_id for r in left}
 
 
+def test_repeated_passages_of_more_than_50_words_are_cut(spark):
+    short = lambda seed, n: " ".join(random.Random(seed).choices([a + b for a in "abcdefgh" for b in "xyz"], k=n))
+    passage, fifty = short(50, 51), short(51, 50)
+    own = [prose(60 + i, 40) for i in range(6)]
+    texts = [f"{own[0]} {passage} end", passage.replace(" ", "\n") + " " + own[1], f"{own[2]} {fifty} x", f"{own[3]} {fifty} y", own[4] + "界" * 200, own[5] + "界" * 200, passage + "\n"]
+    assert len(passage) < 200
+    docs = documents(spark, texts).withColumn("n_chars", common.F.lit(1).cast("long"))
+    left = {r.doc_id: r.text for r in repeated_text.drop_repeats(docs).collect()}
+    assert left == {0: own[0] + " end", 1: own[1], 2: texts[2], 3: texts[3], 4: own[4], 5: own[5]}
+
+
+def test_repeated_words_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = [prose(70 + i, 70).split() for i in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [p[rng.randint(0, 15) : rng.randint(50, 70)] for p in rng.choices(pool, k=3)]
+        texts.append([w for p in parts for w in [*p, *prose(rng.random(), rng.randint(0, 9)).split()]])
+    where = {}
+    for i, t in enumerate(texts):
+        for at in range(len(t) - 50):
+            where.setdefault(tuple(t[at : at + 51]), []).append((i, at))
+    want = {(i, at + k) for places in where.values() if len(places) > 1 for i, at in places for k in range(51)}
+    docs = spark.createDataFrame([(i, " ".join(t).encode()) for i, t in enumerate(texts)], "id long, text binary")
+    got = repeated_text.repeated_starts(docs, 51, repeated_text.text_words).collect()
+    runs = {i: repeated_text.covered_runs(np.array([r["at"] for r in got if r.id == i]), 51) for i in {r.id for r in got}}
+    assert want and {(i, at) for i, own in runs.items() for a, z in own for at in range(a, z)} == want
+
+
 @pytest.mark.parametrize("block", [100, 2])
 def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "_BLOCK", block)  # small blocks spread each group over several
