@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stages import cut_lineage
+
 #: Bits of a membership filter: 8 MB, whatever the number of keys.
 FILTER_BITS = 1 << 26
 _PART_WORDS = 1 << 14
@@ -16,6 +18,11 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a distinct long ``_row`` for each row, whatever ids the rows have or share."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def utf8(text) -> Column:
     """The text's UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

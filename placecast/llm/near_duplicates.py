@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
-from .common import may_contain, membership_filter, mix, read, utf8, word_ids
+from .common import may_contain, membership_filter, mix, read, utf8, with_row_key, word_ids
 from .components import components
 
 #: Two texts with similarity 0.8 share a key with a probability of 1 - 2 * (1 - 0.8**ROWS)**BANDS, over 0.9998.
@@ -180,9 +180,13 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group: that with the smallest doc_id.
+    """One row of each group: that with the smallest doc_id, or one without if none has any.
 
-    Rows without a doc_id stay; rows that share one stay or go together.
+    Rows are told apart even if they share a doc_id or are equal.
     """
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    # Among rows of one doc_id the text decides, so that the choice does not depend on how the rows are stored.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    ordered = rows.select("_row", order.alias("order"))
+    first = near_duplicate_groups(rows, "_row").join(ordered, "_row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select("order._row"), "_row", "left_semi").select(docs.columns)

@@ -130,6 +130,16 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
     assert got == {i: (len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(80 + i, 90) for i in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, d), (2, d), (4, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (None, b), (3, c), (2, d), (4, None), (None, None)], key=str)
+    # What is unique now is no repeat for the next stage.
+    assert repeated_text.drop_repeats(left.withColumn("n_chars", common.F.lit(1).cast("long"))).count() == 6
+
+
 def test_leaks_survive_substitutions_and_clean_texts_stay(spark):
     item = prose(40, 30).split()
     changed = [w if i % 7 else "other" for i, w in enumerate(item)]
