@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import LETTERS, may_contain, membership_filter, mix, read, utf8, word_ids
+from .common import LETTERS, may_contain, membership_filter, mix, read, utf8, with_row_key, word_ids
 
 #: Compared words: this many in a row, of which MIN_EQUAL must agree.
 WINDOW, MIN_EQUAL = 13, 11
@@ -126,5 +126,6 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item. Rows without a doc_id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item; each row is judged by its own text, whatever its doc_id."""
+    rows = with_row_key(docs)
+    return rows.join(find_leaks(rows, benchmark, "_row").select("_row").distinct(), "_row", "left_anti").select(docs.columns)

@@ -152,6 +152,14 @@ def test_leaks_survive_substitutions_and_clean_texts_stay(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {n + 1, n + 2}
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    item, clean = prose(44, 30), prose(45, 60)
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = contamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
+
+
 def test_license_places_and_labels(spark):
     texts = [*ODD, "The MIT-License; mit license!", "Apache License, Version 2.0 and CC BY-NC", "permit licenses", "GNU General Public\nLicense 3", "cc by cc by"]
     got = {r.doc_id: r for r in licenses.find_licenses(documents(spark, texts), "text").collect()}
