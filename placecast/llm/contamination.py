@@ -43,7 +43,9 @@ def _passages(hit_at: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
     return zip(starts[first], ends[np.r_[np.flatnonzero(first)[1:] - 1, len(ends) - 1]])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", every_item: bool = False
+) -> DataFrame:
     """Benchmark items that documents hold, at least in part.
 
     A document holds an item if WINDOW words in a row agree in at least MIN_EQUAL
@@ -51,8 +53,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     row per (``key``, ``item``): first_word (of the first such window in the
     document, from 0) and n_words (from there to the end of the last one).  Items
     shorter than WINDOW words are no evidence and are never found; items with the
-    same text are reported under the smallest id.  Null and empty texts hold
-    nothing.  Documents that share a key are reported together.
+    same words are reported under the smallest id or, with ``every_item``, under
+    each of their ids.  Null and empty texts hold nothing.  Documents that share a key are reported together.
     """
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,10 +68,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                 seeds, at = seed_hashes(np.asarray(words, np.int64).view(np.uint64))
                 yield pd.DataFrame({"number": n, "seed": seeds.view(np.int64), "item_at": at})
 
+    # The ids that stand for a text; none if all are null.
+    ids = F.collect_set("item") if every_item else F.array_compact(F.array(F.min("item")))
     items = (
         benchmark.select(F.col(item).alias("item"), utf8(text).alias("text"))
         .mapInPandas(index, f"item {dict(benchmark.dtypes)[item]}, words array<long>")
-        .groupBy("words").agg(F.min("item").alias("item"))
+        .groupBy("words").agg(ids.alias("items"))
         .withColumn("number", F.xxhash64("words"))
     )
     postings = items.mapInPandas(item_seeds, "number long, seed long, item_at int").distinct()
@@ -98,23 +102,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         .join(postings, F.col("hit.seeds") == F.col("seed"))
         .select("key", "start", "passage", "number", (F.col("hit.places") - F.col("item_at")).alias("shift"))
         .distinct()
-        .join(items.select("number", "words", "item"), "number")
+        .join(items.select("number", "words", "items"), "number")
     )
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = []
-            for doc, start, passage, shift, words, name in b[["key", "start", "passage", "shift", "words", "item"]].itertuples(index=False):
+            for doc, start, passage, shift, words, names in b[["key", "start", "passage", "shift", "words", "items"]].itertuples(index=False):
                 low, high = max(0, shift), min(len(passage), shift + len(words))
                 same = np.r_[0, np.cumsum(passage[low:high] == words[low - shift : high - shift])]
                 full = np.flatnonzero(same[WINDOW:] - same[:-WINDOW] >= MIN_EQUAL) if high - low >= WINDOW else []
                 if len(full):
-                    found.append((doc, name, start + low + full[0], start + low + full[-1] + WINDOW))
-            yield pd.DataFrame(found, columns=["key", "item", "first", "end"])
+                    found.append((doc, names, start + low + full[0], start + low + full[-1] + WINDOW))
+            yield pd.DataFrame(found, columns=["key", "items", "first", "end"])
 
     kinds = dict(aligned.dtypes)
     return (
-        aligned.mapInPandas(verify, f"key {kinds['key']}, item {kinds['item']}, first long, end long")
+        aligned.mapInPandas(verify, f"key {kinds['key']}, items {kinds['items']}, first long, end long")
+        .select("key", F.explode_outer("items").alias("item"), "first", "end")
         .groupBy("key", "item").agg(F.min("first").alias("first_word"), (F.max("end") - F.min("first")).alias("n_words"))
         .withColumnsRenamed({"key": key, "item": item})
     )
@@ -122,7 +127,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (document, benchmark item) pair in which the document holds the item."""
-    return find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    return find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"), every_item=True)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

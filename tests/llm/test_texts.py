@@ -152,6 +152,15 @@ def test_leaks_survive_substitutions_and_clean_texts_stay(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {n + 1, n + 2}
 
 
+def test_leaks_name_every_item_of_the_same_words(spark, scratch):
+    one, other = prose(46, 30), prose(47, 30)
+    items = [(1, one), (5, one.replace(" ", ", ")), (1, other), (7, other), (9, prose(48, 30)), (None, prose(49, 30))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, one), (2, "x " + other), (3, items[-1][1])], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {tuple(r) for r in contamination.document_leaks(spark, scratch).collect()}
+    assert found == {(1, 1, 0, 30), (1, 5, 0, 30), (2, 1, 1, 30), (2, 7, 1, 30), (3, None, 0, 30)}
+
+
 def test_contaminated_rows_go_whatever_their_id(spark):
     item, clean = prose(44, 30), prose(45, 60)
     docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
