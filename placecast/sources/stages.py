@@ -13,6 +13,8 @@ any executor.  Nothing here ever removes a folder it did not create.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,3 +93,31 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     path = f"{shared_dir(spark)}/placecast/lineage/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator:
+    """Yields ``store(df)``, which writes a stage table and reads it back; all of them are removed at the end of the block.
+
+    For computations whose stages together would fill the disks: what outlives the
+    block must have been written elsewhere.  Within it, queries of the session also
+    remove their shuffle files as soon as they end.
+    """
+    folder = f"{shared_dir(spark)}/placecast/scratch/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_REMOVE_SHUFFLE_FILES, "false")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
+        path, fs = _hadoop_path(spark, folder)
+        fs.delete(path, True)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from placecast.plans import fix_store, matching
-from placecast.sources.stages import StageExistsError
+from placecast.sources.stages import StageExistsError, scratch_tables
 
 from .fixtures import write_inputs
 
@@ -34,3 +34,13 @@ def test_snapshot_refuses_to_overwrite(spark, tmp_path, scratch):
     with pytest.raises(StageExistsError):
         fix_store.snapshot_job(spark, base, out)
     assert fix_store.snapshot_job(spark, base, out, overwrite=True).count() == 6
+
+
+def test_scratch_tables_are_removed_with_their_block(spark):
+    with scratch_tables(spark, "sums") as store:
+        stored = store(spark.range(100).groupBy("id").count())
+        again = store(stored.groupBy("count").agg({"id": "count"}))
+        assert [tuple(r) for r in again.collect()] == [(1, 100)] and again.count() == 1
+        folder = os.path.dirname(os.path.dirname(stored.inputFiles()[0].removeprefix("file:")))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
