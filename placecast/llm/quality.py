@@ -25,6 +25,8 @@ from .common import read, utf8
 #: At most so many labelled texts are used for fitting, chosen by a hash of their id.
 MAX_LABELLED = 20_000
 PAIRS = 200_000
+#: So many pairs are held in memory at once.
+PAIRS_PER_BLOCK = 10_000
 #: The score that texts at the cut-off get.
 THRESHOLD = 0.3
 
@@ -80,12 +82,15 @@ def fit_ranking(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: floa
         return flat
     z = flat.expand(x)
     rng = np.random.default_rng(seed)
-    difference = z[rng.choice(np.flatnonzero(good), pairs)] - z[rng.choice(np.flatnonzero(~good), pairs)]
+    winners, losers = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
     w = np.zeros(z.shape[1])
     for _ in range(25):  # Newton steps on the mean of log(1 + exp(-difference @ w)) + ridge
-        lost = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-        slope = ridge * w - difference.T @ lost / pairs
-        bend = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + ridge * np.eye(len(w))
+        slope, bend = ridge * w, ridge * np.eye(len(w))
+        for at in range(0, pairs, PAIRS_PER_BLOCK):
+            difference = z[winners[at : at + PAIRS_PER_BLOCK]] - z[losers[at : at + PAIRS_PER_BLOCK]]
+            lost = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
+            slope -= difference.T @ lost / pairs
+            bend += (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs
         step = np.linalg.solve(bend, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
