@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.stages import cut_lineage
+from ..sources.stages import cut_lineage, scratch_tables
 from .common import Hashes, may_contain, membership_filter, mix, read, utf8, word_edges
 
 LENGTH = 400
@@ -155,9 +155,16 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, units: Callable[[byte
     """
     if length < 2 * STEP + GRAM:
         raise ValueError(f"strings must have at least {2 * STEP + GRAM} bytes or words")
+    with scratch_tables(docs.sparkSession, "suffixes") as store:
+        return cut_lineage(_search(docs, length, units, store), "starts")
+
+
+def _search(docs: DataFrame, length: int, units: Callable[[bytes], np.ndarray], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``repeated_starts``, with all stage tables written by ``store``."""
     share = docs.sparkSession.sparkContext.broadcast
-    def store(rows_of) -> DataFrame:
-        return cut_lineage(_each_text(docs, length, units, rows_of, _ROWS), "suffixes")
+
+    def suffixes(rows_of) -> DataFrame:
+        return store(_each_text(docs, length, units, rows_of, _ROWS))
 
     keys = _each_text(docs, length, units, lambda s: {"cell": s.key.view(np.int64)}, "id long, cell long")
     shared = share(membership_filter(_repeated_cells(keys), "cell"))
@@ -166,18 +173,18 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, units: Callable[[byte
         own = may_contain(shared.value, s.key)
         return s.rows(s.last[own], s.key[own])
 
-    samples = store(sampled)
-    first = cut_lineage(_compare(samples, samples), "compared")
+    samples = suffixes(sampled)
+    first = store(_compare(samples, samples))
     open_cells = share(membership_filter(_open_stretches(first, length), "cell"))
 
     def stepped(s: Suffixes) -> dict:
         at, _, key = s.steps(may_contain(open_cells.value, s.key) & may_contain(shared.value, s.key))
         return s.rows(at, key)
 
-    steps = store(stepped)
-    second = cut_lineage(_compare(steps, steps), "compared")
+    steps = suffixes(stepped)
+    second = store(_compare(steps, steps))
     known = first.where("again").withColumn("cell", F.lit(None).cast("long")).unionByName(second)
-    stretches = cut_lineage(_open_stretches(known, length), "stretches")
+    stretches = store(_open_stretches(known, length))
     open_steps = share(membership_filter(stretches, "cell"))
     shared_steps = share(membership_filter(_repeated_cells(steps), "cell"))
 
@@ -190,7 +197,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, units: Callable[[byte
         return s.rows(at[inside], step[inside].astype(np.uint64))
 
     # Texts whose own stretch is settled only show that the others' windows are repeated.
-    everywhere = store(between)
+    everywhere = suffixes(between)
     own = everywhere.join(stretches.select("id", F.col("at").cast("long").alias("cell")).distinct(), ["id", "cell"], "left_semi")
     third = _compare(own, everywhere)
     return first.unionByName(second).unionByName(third).where("again").select("id", "at")
