@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
-from .common import may_contain, membership_filter, mix, read, utf8, with_row_key, word_ids
+from .common import may_contain, membership_filter, mix, read, small_batches, utf8, with_row_key, word_ids
 from .components import components
 
 #: Two texts with similarity 0.8 share a key with a probability of 1 - 2 * (1 - 0.8**ROWS)**BANDS, over 0.9998.
@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(members, "hash"))
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in small_batches(batches):
             b = b[may_contain(wanted.value, b["hash"].to_numpy(np.int64).view(np.uint64))]
             yield pd.DataFrame({"id": b["id"], "grams": [shingles(t, words).tobytes() for t in b["text"]]})
 

@@ -249,6 +249,9 @@ def cut_repeats(
     def cut(texts: pd.Series, starts: pd.Series, word_starts: pd.Series) -> pd.DataFrame:
         rows = []
         for data, at, words_at in zip(texts, starts, word_starts):
+            if data is None:
+                rows.append((None, None))
+                continue
             runs = covered_runs(np.asarray(at, np.int64), length) if at is not None and len(at) else []
             if whole_characters:
                 inner = lambda i: i < len(data) and data[i] & 0xC0 == 0x80
@@ -260,8 +263,11 @@ def cut_repeats(
             rows.append((b"".join(data[a:z] for a, z in zip(edges[::2], edges[1::2])), [{"from": a, "to": z} for a, z in runs]))
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
-    joined = docs.join(starts, "_row", "left").withColumn("_cut", cut(utf8(text), "_starts", "_words"))
-    return joined.select(*[c for c in docs.columns if c != "_row"], "_cut.kept", "_cut.spans")
+    # Only texts with repeats are sent to be cut.
+    repeats, none = F.col("_starts").isNotNull(), F.array().cast("array<struct<from:int,to:int>>")
+    joined = docs.join(starts, "_row", "left").withColumn("_cut", cut(F.when(repeats, utf8(text)), "_starts", "_words"))
+    kept, spans = F.when(repeats, F.col("_cut.kept")).otherwise(utf8(text)), F.when(repeats, F.col("_cut.spans")).otherwise(none)
+    return joined.select(*[c for c in docs.columns if c != "_row"], kept.alias("kept"), spans.alias("spans"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
