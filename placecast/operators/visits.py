@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import least_metres, parse_fix_time, with_ground_metres
-from . import ordered, spatial
+from . import spatial
+from . import stays as stay_ops
 
 GATE_SLACK_M = 3.0
 
@@ -131,21 +132,13 @@ def by_category(visits: DataFrame, place_tags: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("visits") / total)
 
 
-def stays(visits: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Runs of one device's visits to one place name with gaps of at most ``gap_seconds``.
+def timed_visits(visits: DataFrame, fix_key: list[str]) -> DataFrame:
+    """Distinct (device_id, name, fix, fix_time) of visits with a device and a valid time."""
+    timed = visits.select("device_id", "name", *fix_key, parse_fix_time("timestamp").alias("fix_time"))
+    return timed.where("device_id IS NOT NULL AND fix_time IS NOT NULL").distinct()
 
-    Uses the skew-safe previous-row scan, so one device visiting one chain all
-    the time is spread over many tasks instead of one.
-    """
-    v = visits.where(F.col("device_id").isNotNull())
-    v = v.select("device_id", "name", "fix_id", parse_fix_time("timestamp").alias("fix_time"))
-    v = v.where(F.col("fix_time").isNotNull()).distinct()
-    keys = ["device_id", "name"]
-    v = ordered.previous_in_group(v, keys, ["fix_time", "fix_id"], "fix_time", "_prev")
-    gap = F.col("fix_time").cast("double") - F.col("_prev").cast("double")
-    v = v.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), F.col("fix_time")))
-    v = ordered.max_before(v, keys, ["fix_time", "fix_id"], "_start", "_start_before")
-    v = v.withColumn("start", F.coalesce("_start", "_start_before"))
-    return v.groupBy("device_id", "name", "start").agg(
-        F.max("fix_time").alias("end"), F.countDistinct("fix_id").alias("n_fixes")
-    )
+
+def stays(visits: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Runs of one device's visits to one place name with gaps of at most ``gap_seconds``."""
+    intervals = stay_ops.point_intervals(timed_visits(visits, ["fix_id"]), gap_seconds)
+    return stay_ops.join_intervals(intervals, gap_seconds)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, fixes, ingest, recovery
-from ..sources.stages import new_run_dir, path_exists, write_table
+from ..sources.stages import cut_lineage, new_run_dir, path_exists, write_table
 from .inputs import Inputs
 
 # ----------------------------------------------------------------------------- SQL stating each report (DuckDB dialect, used by the tests)
@@ -151,7 +151,7 @@ def ingest_job(spark: SparkSession, base_dir: str, store_path: str, quarantine_p
             seen = ids if seen is None else seen.unionByName(ids)
     if seen is not None:
         batches = batches.join(seen.distinct(), "batch_id", "left_anti")
-    batches = batches.persist()
+    batches = cut_lineage(batches, "batches")
     rejected = batches.where(~F.col("accepted")).drop("accepted")
     rejected.write.mode("append").parquet(quarantine_path)
     store = inp.raw_fixes
@@ -159,7 +159,6 @@ def ingest_job(spark: SparkSession, base_dir: str, store_path: str, quarantine_p
         store = store.select("id").unionByName(spark.read.parquet(store_path).select("id"))
     appended = ingest.ingest(batches.where(F.col("accepted")).drop("accepted"), store)
     appended.write.mode("append").parquet(store_path)
-    batches.unpersist()
     return spark.read.parquet(store_path)
 
 

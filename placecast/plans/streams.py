@@ -16,6 +16,7 @@ from ..operators.fixes import RAW_FIELDS
 from ..sources.stages import new_run_dir
 from ..sources.tables import table_path
 from ..streaming import ingest as stream_ingest
+from ..streaming import stays as stream_stays
 from ..streaming import visits as stream_visits
 from .inputs import Inputs
 
@@ -84,12 +85,12 @@ def upload_delay_by_device(spark: SparkSession, base_dir: str, workdir: str | No
     )
 
 
-def _detected(spark: SparkSession, base_dir: str, workdir: str) -> DataFrame:
+def _detected(spark: SparkSession, base_dir: str, workdir: str, also=None) -> DataFrame:
     fixes = _ingested(spark, base_dir, workdir)
     catalog = Inputs(spark, base_dir).catalog
     query = stream_visits.start_visit_detection(
         spark, f"{workdir}/ingest/fixes", fixes.schema, catalog, f"{workdir}/visits",
-        f"{workdir}/_checkpoints/visits",
+        f"{workdir}/_checkpoints/visits", also=also,
     )
     _drain(query)
     return spark.read.parquet(f"{workdir}/visits")
@@ -106,3 +107,10 @@ def stream_visit_counts(spark: SparkSession, base_dir: str, workdir: str | None
     workdir = workdir or new_run_dir(spark, "stream_visit_counts")
     _detected(spark, base_dir, workdir)
     return stream_visits.current_counts(spark, f"{workdir}/visits")
+
+
+def stream_place_stays(spark: SparkSession, base_dir: str, gap_seconds: int = 300, workdir: str | None = None) -> DataFrame:
+    """Visit sessions per device and place name, kept up to date with every batch of uploads."""
+    workdir = workdir or new_run_dir(spark, "stream_stays")
+    _detected(spark, base_dir, workdir, stream_stays.stay_writer(f"{workdir}/stays", gap_seconds))
+    return stream_stays.current_stays(spark, f"{workdir}/stays").select("device_id", "name", "start", "end", "n_fixes")

@@ -73,12 +73,17 @@ def training_job(spark: SparkSession, catalog: DataFrame, visit_rows: DataFrame,
     per item with its rating and the saved model's prediction.
     """
     items = materialize(ratings.item_dictionary(catalog), f"{workdir}/items", reuse)
-    counts = visits.counts_by_name(visit_rows)
-    top = ratings.top_places(items, counts, 5)
-    for row in top.collect():
+    rating_rows = materialize(ratings.rating_table(items, visits.counts_by_name(visit_rows)), f"{workdir}/ratings", reuse)
+    return train_and_save(items, rating_rows, model_path, seed, overwrite)
+
+
+def train_and_save(items: DataFrame, rating_rows: DataFrame, model_path: str, seed: int = 0, overwrite: bool = False) -> DataFrame:
+    """Train on stored ratings, report, and save the model with its dictionary; returns items with ratings and the saved model's predictions."""
+    spark = items.sparkSession
+    counts = rating_rows.join(items, "item_id").select("name", F.col("rating").cast("long").alias("visits"))
+    for row in ratings.top_places(items, counts, 5).collect():
         log.info("top place %d: %s (%d visits)", row["rank"], row["name"], row["visits"])
         print(f"{row['rank']}. {row['name']}: {row['visits']} visits")
-    rating_rows = materialize(ratings.rating_table(items, counts), f"{workdir}/ratings", reuse)
     model = ratings.train(rating_rows, seed)
     mse = ratings.training_mse(ratings.predict(model, rating_rows)).first()
     log.info("training mean squared error %.6g over %d ratings", mse["mse"], mse["n"])

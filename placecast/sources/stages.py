@@ -39,6 +39,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def finished_parts(spark: SparkSession, path: str, last: str = "") -> list[int]:
+    """Numbers of the finished stages ``path/<number>``, ascending; those that stopped half-way are left out.
+
+    ``last`` names the table that is written last where a stage has several.
+    """
+    if not path_exists(spark, path):
+        return []
+    p, fs = _hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(int(n) for n in names if n.isdigit() and is_complete(spark, f"{path}/{n}/{last}"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stage tables (``spark.checkpoint.dir``)."""
     d = spark.conf.get("spark.checkpoint.dir", None)

@@ -87,6 +87,7 @@ def test_visits_by_local_hour(spark):
 
 
 def test_reports_by_device(spark, base):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     # Device 11 visits the twins once each; device 12 visits the repeated catalog row of Chain.
     got = {(r.device_id, r.name): r.visits for r in matching.visit_counts_per_device(spark, base).collect()}
     assert got == {(11, "Twin A"): 1, (11, "Twin B"): 1, (12, "Chain"): 2}
@@ -96,4 +97,4 @@ def test_reports_by_device(spark, base):
     assert devices == {"Twin A": 1, "Twin B": 1, "Chain": 1}
     top = {r.name: r.visits_est for r in matching.approx_top_places(spark, base, 1).collect()}
     assert top == {"Chain": 2}
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # nothing stays cached after a report
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached  # a report leaves nothing cached
