@@ -70,7 +70,7 @@ def lon_cell(col) -> Column:
     return fine_cell(col, 180.0)
 
 
-def _at_level(fine: Column, level) -> Column:
+def at_level(fine: Column, level) -> Column:
     if isinstance(level, int):
         return F.shiftright(fine, 2 * level)
     return F.call_function("shiftright", fine, level * 2)
@@ -127,8 +127,8 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
     n = pts.count()
     levels = pts.select("*", F.explode(F.sequence(F.lit(1), F.lit(TOP_LEVEL - 1))).alias("_lvl"))
     summaries = (
-        levels.groupBy(*group_cols, "_lvl", _at_level(F.col("_cx"), F.col("_lvl")).alias("_cx"),
-                       _at_level(F.col("_cy"), F.col("_lvl")).alias("_cy"))
+        levels.groupBy(*group_cols, "_lvl", at_level(F.col("_cx"), F.col("_lvl")).alias("_cx"),
+                       at_level(F.col("_cy"), F.col("_lvl")).alias("_cy"))
         .agg(
             F.min("_plat").alias("_blat0"),
             F.max("_plat").alias("_blat1"),
@@ -201,8 +201,8 @@ def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, g
     cand = cand.select(
         *key,
         # Every search starts at the single root cell.
-        _at_level(lat_cell(qlat), TOP_LEVEL).alias("_pcx"),
-        _at_level(lon_cell(qlon), TOP_LEVEL).alias("_pcy"),
+        at_level(lat_cell(qlat), TOP_LEVEL).alias("_pcx"),
+        at_level(lon_cell(qlon), TOP_LEVEL).alias("_pcy"),
         F.lit(None).cast("struct<d:double,lat:double,lon:double>").alias("_w"),
     )
     for level in range(TOP_LEVEL - 1, 0, -1):
@@ -215,8 +215,8 @@ def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, g
             "_w", F.when(F.col("_w.d").isNull() | (F.col("_best.d") < F.col("_w.d")), F.col("_best")).otherwise(F.col("_w"))
         )
         limit = F.col("_w.d") * (1 + 1e-12) + (1 + approx_ratio) * F.col("_h") + rounding
-        holds_witness = (F.col("_cx") == _at_level(lat_cell(F.col("_w.lat")), level)) & (
-            F.col("_cy") == _at_level(lon_cell(F.col("_w.lon")), level)
+        holds_witness = (F.col("_cx") == at_level(lat_cell(F.col("_w.lat")), level)) & (
+            F.col("_cy") == at_level(lon_cell(F.col("_w.lon")), level)
         )
         # An unknown ground distance (nearly antipodal) excludes nothing.
         may_hold = F.coalesce(F.col("_lb") * F.lit(approx_ratio) <= limit, F.lit(True)) | holds_witness
@@ -280,7 +280,7 @@ def nearest_by_ground(queries: DataFrame, index: PointIndex, q_lat: str, q_lon:
     return pairs.withColumn("_least", least).where(tied).drop("_least")
 
 
-def _level_for_radius(radius: Column) -> Column:
+def level_for_radius(radius: Column) -> Column:
     """Finest level whose cells are at least ``radius`` degrees wide (top level when unbounded)."""
     lvl = F.ceil((F.log2(radius * F.lit(float(2**FINEST_BITS)))) / 2.0)
     lvl = F.greatest(F.lit(0), F.least(F.lit(TOP_LEVEL), F.coalesce(lvl, F.lit(0)).cast("int")))
@@ -301,10 +301,10 @@ def within(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, radius
     r = F.lit(float(radius)) if isinstance(radius, (int, float)) else (F.col(radius) if isinstance(radius, str) else radius)
     # Cells are chosen slightly wider than the radius so rounding at cell edges cannot lose a pair.
     q = queries.withColumn("_r", r.cast("double")).withColumn(
-        "_lvl", _level_for_radius(F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-12))
+        "_lvl", level_for_radius(F.col("_r") * F.lit(1 + 1e-9) + F.lit(1e-12))
     )
-    qcx = _at_level(lat_cell(F.col(q_lat).cast("double")), F.col("_lvl"))
-    qcy = _at_level(lon_cell(F.col(q_lon).cast("double")), F.col("_lvl"))
+    qcx = at_level(lat_cell(F.col(q_lat).cast("double")), F.col("_lvl"))
+    qcy = at_level(lon_cell(F.col(q_lon).cast("double")), F.col("_lvl"))
     q = q.select("*", qcx.alias("_qcx"), qcy.alias("_qcy"), F.explode(_block()).alias("_b")).select(
         *[c for c in queries.columns], "_r", "_lvl",
         (F.col("_qcx") + F.col("_b.i")).alias("_cx"), (F.col("_qcy") + F.col("_b.j")).alias("_cy"),
@@ -315,7 +315,7 @@ def within(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, radius
         levels = index.points.select("*", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))).alias("_lvl"))
     levels = levels.select(
         *g, "_pid", "_plat", "_plon", "_lvl",
-        _at_level(F.col("_cx"), F.col("_lvl")).alias("_cx"), _at_level(F.col("_cy"), F.col("_lvl")).alias("_cy"),
+        at_level(F.col("_cx"), F.col("_lvl")).alias("_cx"), at_level(F.col("_cy"), F.col("_lvl")).alias("_cy"),
     )
     pairs = q.join(index._maybe_broadcast(levels), [*g, "_lvl", "_cx", "_cy"], "inner")
     d = planar_dist(F.col(q_lat).cast("double"), F.col(q_lon).cast("double"), F.col("_plat"), F.col("_plon"))

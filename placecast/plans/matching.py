@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, covisits, fixes, osm, spatial, visits
+from ..operators import approx, areas, covisits, fixes, osm, spatial, visits
 from ..sources import ranges
-from ..sources.stages import materialize, new_run_dir
-from .catalog import CATALOG_SQL, POI_NODES_SQL, poi_columns_sql
+from ..sources.stages import cut_lineage, materialize, new_run_dir
+from .catalog import CATALOG_SQL, EXPLODE_WAY_MEMBERS_SQL, POI_NODES_SQL, poi_columns_sql
 from .fix_store import number_sql, fix_time_sql
 from .inputs import Inputs
 
@@ -135,6 +135,26 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY name ORDER BY similarity DE
 SELECT name, rank, other_name, shared_devices, similarity FROM r WHERE rank <= 10
 """
 
+AREA_VISITS_SQL = f"""
+WITH c AS (
+  SELECT m.way_id, m.idx, m.node_id, n.latitude AS lat, n.longitude AS lon
+  FROM ({EXPLODE_WAY_MEMBERS_SQL}) m LEFT JOIN osm_nodes n ON n.id = m.node_id
+), a AS (
+  SELECT way_id FROM c GROUP BY way_id
+  HAVING count(*) >= 4 AND count(lat) = count(*) AND arg_min(node_id, idx) = arg_max(node_id, idx)
+), w AS (SELECT p.id AS way_id, p.name FROM ({poi_columns_sql('osm_ways')}) p SEMI JOIN a ON a.way_id = p.id),
+e AS (
+  SELECT way_id, lat, lon, lead(lat) OVER s AS lat2, lead(lon) OVER s AS lon2
+  FROM c SEMI JOIN w USING (way_id) WINDOW s AS (PARTITION BY way_id ORDER BY idx)
+), i AS (
+  SELECT e.way_id, f.fix_id, any_value(f.device_id) AS device_id
+  FROM e JOIN ({_FIXES_SQL}) f ON (e.lat > f.fix_lat) <> (e.lat2 > f.fix_lat)
+   AND f.fix_lon < (e.lon2 - e.lon) * (f.fix_lat - e.lat) / (e.lat2 - e.lat) + e.lon
+  WHERE f.accuracy > -3 GROUP BY e.way_id, f.fix_id HAVING count(*) % 2 = 1
+)
+SELECT w.way_id, w.name, count(i.fix_id) AS visits, count(DISTINCT i.device_id) AS n_devices FROM w LEFT JOIN i USING (way_id) GROUP BY ALL
+"""
+
 
 # ----------------------------------------------------------------------------- jobs
 
@@ -252,6 +272,12 @@ def approx_nearest_poi(spark: SparkSession, base_dir: str, ratio: float = 1.1) -
     return nn.select("fix_id", F.col("_pid").alias("poi_id"), "planar_dist")
 
 
+def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits to places that the map holds as outlines, such as malls, which the catalog of nodes lacks."""
+    inp = Inputs(spark, base_dir)
+    return areas.count_visits(inp.flat_points, cut_lineage(areas.outlines(inp.ways, inp.raw_nodes), "outlines"))
+
+
 def covisited_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each place name, the names whose visitors overlap most with its own."""
     return covisits.covisited_names(Inputs(spark, base_dir).visits, k)

@@ -183,9 +183,11 @@ class DeviceModel:
 
 
 def device_model(inp: Inputs, seed: int = 0) -> DeviceModel:
-    """Device ids are 64-bit, so each device gets a dense model user index first."""
-    items = inp.items
-    per_device = visits.counts_by_device(inp.visits)
+    return device_model_of(inp.items, visits.counts_by_device(inp.visits), seed)
+
+
+def device_model_of(items: DataFrame, per_device: DataFrame, seed: int = 0) -> DeviceModel:
+    """Implicit model of visits by device and name; device ids are 64-bit, so each device gets a dense model user index first."""
     devices = ordered.dense_index(per_device.select("device_id").distinct(), ["device_id"], out="user_idx")
     rows = per_device.join(devices, "device_id").join(items, "name").select(
         F.col("user_idx").cast("int").alias("user_id"), "item_id", F.col("visits").cast("double").alias("rating")
