@@ -11,6 +11,7 @@ copy.  Late and redelivered batches are kept; nothing is deduplicated unless
 
 from __future__ import annotations
 
+import bisect
 import sys
 
 import pandas as pd
@@ -85,43 +86,59 @@ DEDUPE_OUTPUT = T.StructType([
     *[T.StructField(f, T.StringType()) for f in RAW_FIELDS],
     T.StructField("received_at", T.TimestampType()),
 ])
-DEDUPE_STATE = T.StructType([T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())])
+# Runs of copies that follow each other within the window: their first and last times in microseconds.
+DEDUPE_STATE = T.StructType([T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])
+
+
+def first_of_runs(times: list[int], starts: list[int], ends: list[int], window: int) -> list[bool]:
+    """Which of the times, taken in order, have no earlier copy at most ``window`` before them; adds all to the runs.
+
+    Runs are apart by more than the window, so an earlier copy is near exactly if
+    the last run that starts before the time reaches to within the window.
+    """
+    keep = []
+    for t in times:
+        at = bisect.bisect_right(starts, t)
+        near_before = at > 0 and t - ends[at - 1] <= window
+        near_after = at < len(starts) and starts[at] - t <= window
+        keep.append(not near_before)
+        first = starts[at - 1] if near_before else t
+        last = ends[at] if near_after else max(t, ends[at - 1]) if near_before else t
+        begin, end = at - near_before, at + near_after
+        starts[begin:end], ends[begin:end] = [first], [last]
+    return keep
 
 
 def _dedupe_group(window: pd.Timedelta):
+    micros = window // pd.Timedelta(microseconds=1)
 
     def fn(key, pdfs, state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        first, last = state.get if state.exists else (None, None)
-        frames = [p for p in pdfs]
-        rows = pd.concat(frames) if frames else pd.DataFrame()
-        if rows.empty:
-            return
-        rows = rows.sort_values(["received_at", "batch_id", "position"], kind="stable")
-        keep = []
-        for t in rows["received_at"]:
-            # A copy is dropped when any earlier copy arrived at most the window before it; one read late may be the earliest.
-            keep.append(last is None or t < first or (t - last) > window)
-            first, last = (t, t) if last is None else (min(first, t), max(last, t))
-        state.update((first, last))
-        state.setTimeoutTimestamp(int((pd.Timestamp(last) + window).timestamp() * 1000) + 1)
-        out = rows[pd.Series(keep, index=rows.index)]
-        if not out.empty:
-            yield out[[f.name for f in DEDUPE_OUTPUT.fields]]
+        rows = pd.concat([*pdfs]).sort_values(["received_at", "batch_id", "position"], kind="stable")
+        starts, ends = map(list, state.get) if state.exists else ([], [])
+        times = rows["received_at"].astype("datetime64[us]").astype("int64").tolist()
+        keep = first_of_runs(times, starts, ends, micros)
+        state.update((starts, ends))
+        # Copies received within the window of each other are read within about as long.
+        state.setTimeoutTimestamp(int(rows["read_at"].max().timestamp() * 1000) + 2 * micros // 1000 + 1)
+        yield rows.loc[keep, [f.name for f in DEDUPE_OUTPUT.fields]]
 
     return fn
 
 
-def dedupe_redelivery(fixes: DataFrame, window: str = "24 hours", lateness: str = "90 days") -> DataFrame:
-    """Drop a fix when an identical copy (same five raw fields) arrived at most ``window`` earlier.
+def dedupe_redelivery(fixes: DataFrame, window: str = "24 hours") -> DataFrame:
+    """Drop a fix when an identical copy (same five raw fields) was received at most ``window`` before it.
 
-    Batches may be read up to ``lateness`` behind newer ones; Spark discards what
-    comes later still.  State per distinct fix holds two timestamps and expires
-    after ``window`` and ``lateness``.
+    Batches may be read in any order and however late; each copy is judged by those
+    received next to it among all read so far.  No fix is lost: a copy that was
+    passed on stays, even if an earlier one within the window is read after it.
+    The state of a fix is removed after twice the window without a further copy.
     """
-    keyed = fixes.select("batch_id", "position", *RAW_FIELDS, "received_at").withWatermark("received_at", lateness)
+    # The clock of the reading stream ages the state; by it no row is late.
+    keyed = fixes.select("batch_id", "position", *RAW_FIELDS, "received_at", F.current_timestamp().alias("read_at"))
+    keyed = keyed.withWatermark("read_at", "1 minute")
     return keyed.groupBy(*RAW_FIELDS).applyInPandasWithState(
         _dedupe_group(pd.Timedelta(window)), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -1,6 +1,7 @@
 """Streaming ingest equals batch ingest, survives restarts, and the redelivery dedupe keeps first copies."""
 
 import datetime
+import random
 
 from pyspark.sql import functions as F
 
@@ -72,10 +73,21 @@ def test_one_file_and_a_folder_stream_alike_and_large_batches_have_distinct_keys
 def test_a_first_copy_that_is_read_late_stays(spark, scratch):
     src = f"{scratch}/fixes"
     columns = "batch_id long, position int, latitude string, longitude string, timestamp string, accuracy string, altitude string, received_at timestamp"
-    for batch, (days, lat) in enumerate([(10, "1"), (10, "1"), (2, "2"), (2, "1")]):
+    for batch, (days, lat) in enumerate([(1, "1"), (1, "1"), (11, "1"), (6, "1"), (6.5, "1"), (2, "2"), (400, "1"), (5, "2")]):
         row = (batch, 0, lat, "1", "t", "1", "1", T0 + datetime.timedelta(days=days))
         spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(columns).parquet(src)
         (stream_ingest.dedupe_redelivery(stream).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
          .trigger(availableNow=True).start(f"{scratch}/dd").awaitTermination())
-    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/dd").collect()) == [0, 2, 3]
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/dd").collect()) == [0, 2, 3, 5, 6, 7]
+
+
+def test_copies_are_judged_by_their_neighbours_in_time():
+    rng = random.Random(4)
+    for _ in range(200):
+        times, starts, ends, seen = [rng.randint(0, 60) for _ in range(rng.randint(1, 15))], [], [], []
+        for t in times:
+            near = any(0 <= t - s <= 5 for s in seen)
+            assert stream_ingest.first_of_runs([t], starts, ends, 5) == [not near]
+            seen.append(t)
+        assert all(b - a > 5 for a, b in zip(ends, starts[1:])) and sorted(starts) == starts
