@@ -41,6 +41,7 @@ from ..sources.stages import cut_lineage
 FINEST_BITS = 10  # level-0 cells are 2**-10 degrees wide
 TOP_LEVEL = 10  # level-10 cells are 2**10 degrees wide
 BROADCAST_MAX_ROWS = 2_000_000  # summary or point tables up to this many rows are broadcast
+FIRST_CELLS = 16  # a search begins at the finest level where no group has more cells
 COARSE_LEVEL = 5  # from this level on, the whole world has fewer than 90,000 cells
 TIE_TOLERANCE_M = 0.001  # ground distances this close to the minimum count as tied
 
@@ -84,6 +85,7 @@ class PointIndex:
     summaries: DataFrame  # group..., _lvl, _cx, _cy, _pcx, _pcy, box, representative point
     group_cols: list
     small: bool
+    start: int  # the level whose few cells every search begins with
     by_level: dict = field(default_factory=dict)  # shared (possibly broadcast) tables, built once
 
     def level(self, level: int) -> DataFrame:
@@ -143,7 +145,31 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
         .withColumn("_pcy", F.shiftright("_cy", 2))
     )
     summaries = cut_lineage(summaries, "cells")
-    return PointIndex(pts, summaries, group_cols, small=n * TOP_LEVEL <= BROADCAST_MAX_ROWS)
+    small = n * TOP_LEVEL <= BROADCAST_MAX_ROWS
+    # One number for each level.
+    widest = summaries.groupBy("_lvl", *group_cols).count().groupBy("_lvl").agg(F.max("count").alias("n")).where(F.col("n") <= FIRST_CELLS)
+    start = widest.agg(F.min("_lvl")).first()[0] or TOP_LEVEL - 1
+    return PointIndex(pts, summaries, group_cols, small, start if small else max(start, COARSE_LEVEL))
+
+
+@dataclass
+class PointLists:
+    """All points of each group in one list, for groups known to be small: every query is compared with its whole group."""
+
+    near: DataFrame  # group..., _near
+    group_cols: list
+
+
+def list_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols) -> PointLists:
+    point = F.struct(F.col(pid).alias("_pid"), F.col(lat).cast("double").alias("_plat"), F.col(lon).cast("double").alias("_plon"))
+    return PointLists(points.groupBy(*group_cols).agg(F.collect_set(point).alias("_near")), list(group_cols))
+
+
+def _candidates(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str, **search) -> tuple[DataFrame, list[str]]:
+    """A list ``_near`` of points for every query, and the columns that queries are joined to it by."""
+    if isinstance(index, PointLists):
+        return index.near, index.group_cols
+    return cut_lineage(_near_cells(queries, index, q_lat, q_lon, **search), "near"), [*index.group_cols, "_kx", "_ky"]
 
 
 def _box_lower_bound(qlat: Column, qlon: Column) -> Column:
@@ -200,13 +226,11 @@ def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, g
     cand = boxes.select(*cell, (F.col("_a0") + half_lat).alias("_qlat"), (F.col("_o0") + half_lon).alias("_qlon"), half.alias("_h"))
     cand = cand.select(
         *key,
-        # Every search starts at the single root cell.
-        at_level(lat_cell(qlat), TOP_LEVEL).alias("_pcx"),
-        at_level(lon_cell(qlon), TOP_LEVEL).alias("_pcy"),
         F.lit(None).cast("struct<d:double,lat:double,lon:double>").alias("_w"),
     )
-    for level in range(TOP_LEVEL - 1, 0, -1):
-        j = cand.withColumn("_lvl", F.lit(level)).join(index.level(level), [*g, "_lvl", "_pcx", "_pcy"], "inner")
+    for level in range(index.start, 0, -1):
+        parent = [] if level == index.start else ["_pcx", "_pcy"]
+        j = cand.withColumn("_lvl", F.lit(level)).join(index.level(level), [*g, "_lvl", *parent], "inner")
         j = j.withColumn("_d", distance("_rlat", "_rlon"))
         rep = F.struct(F.col("_d").alias("d"), F.col("_rlat").alias("lat"), F.col("_rlon").alias("lon"))
         best = F.min_by(rep, F.col("_d")).over(by_cell)
@@ -236,7 +260,7 @@ def _box_reach_metres() -> Column:
     return F.lit(EARTH_RADIUS_MAX) * (F.radians(lat) + F.cos(F.radians(F.col("_rlat"))) * F.radians(lon))
 
 
-def nearest(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, approx_ratio: float = 1.0,
+def nearest(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str, approx_ratio: float = 1.0,
             ties: bool = True) -> DataFrame:
     """Every query row with all points of its group at its minimum planar distance.
 
@@ -245,13 +269,13 @@ def nearest(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, appro
     the one with the smallest ``_pid``.  With ``approx_ratio`` r > 1 each row gets
     one point within r times its minimum.
     """
-    near = cut_lineage(_near_cells(queries, index, q_lat, q_lon, approx_ratio=approx_ratio), "near")
+    near, by = _candidates(queries, index, q_lat, q_lon, approx_ratio=approx_ratio)
     lat, lon = F.col(q_lat).cast("double"), F.col(q_lon).cast("double")
     measured = F.transform("_near", lambda p: F.struct(
         planar_dist(lat, lon, p["_plat"], p["_plon"]).alias("planar_dist"), p["_pid"].alias("_pid"),
         p["_plat"].alias("_plat"), p["_plon"].alias("_plon"),
     ))
-    placed = queries.select("*", *_query_cell(q_lat, q_lon)).join(near, [*index.group_cols, "_kx", "_ky"], "inner")
+    placed = queries.select("*", *_query_cell(q_lat, q_lon)).where(lat.isNotNull() & lon.isNotNull()).join(near, by, "inner")
     placed = placed.withColumn("_near", measured).withColumn("_best", F.array_min("_near"))
     if ties and approx_ratio == 1.0:
         found = F.explode(F.filter("_near", lambda p: p["planar_dist"] == F.col("_best.planar_dist")))
@@ -262,7 +286,7 @@ def nearest(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, appro
     )
 
 
-def nearest_by_ground(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str) -> DataFrame:
+def nearest_by_ground(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str) -> DataFrame:
     """All points of the group within 1 mm of the minimum ground distance from each distinct query position.
 
     Latitudes must lie in [-90, 90]; any longitude is allowed, and distances run
@@ -270,9 +294,9 @@ def nearest_by_ground(queries: DataFrame, index: PointIndex, q_lat: str, q_lon:
     _plat, _plon, planar_dist, metres``; join back on group and position.
     """
     key = [*index.group_cols, q_lat, q_lon]
-    near = cut_lineage(_near_cells(queries, index, q_lat, q_lon, ground=True), "near")
+    near, by = _candidates(queries, index, q_lat, q_lon, ground=True)
     positions = queries.select(*key).distinct().select("*", *_query_cell(q_lat, q_lon))
-    pairs = positions.join(near, [*index.group_cols, "_kx", "_ky"], "inner").select(*key, F.inline("_near"))
+    pairs = positions.join(near, by, "inner").select(*key, F.inline("_near"))
     pairs = pairs.withColumn("planar_dist", planar_dist(q_lat, q_lon, "_plat", "_plon"))
     pairs = with_ground_metres(pairs, q_lat, q_lon, "_plat", "_plon", "metres")
     least = F.min("metres").over(Window.partitionBy(*key))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import least_metres, parse_fix_time, with_ground_metres
+from ..sources.stages import cut_lineage
 from . import spatial
 from . import stays as stay_ops
 
@@ -64,7 +65,8 @@ def detect(fixes: DataFrame, places: DataFrame, slack_m: float = GATE_SLACK_M,
     pairs = nearest_places(_can_visit(fixes, slack_m), places, index)
     # Most pairs that fail the gate are told by a bound, so few long lines are measured.
     pairs = pairs.where(least_metres("fix_lat", "fix_lon", "poi_lat", "poi_lon") < F.col("accuracy") + F.lit(slack_m))
-    return _gate(with_metres(pairs), slack_m)
+    # Short and long lines are measured apart; stored pairs are matched only once.
+    return _gate(with_metres(cut_lineage(pairs, "near_pairs")), slack_m)
 
 
 def detect_geodesic(fixes: DataFrame, places: DataFrame, slack_m: float = GATE_SLACK_M,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import osm
+from ..operators import osm, spelling
 from ..sources.stages import materialize, new_run_dir
 from .inputs import Inputs
 
@@ -152,3 +152,8 @@ def distinct_poi_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def chain_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names with several branches: branch count and bounding box."""
     return osm.chain_footprint(Inputs(spark, base_dir).pois)
+
+
+def name_variants(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of place names that are probably spellings of one name, which the recommender would treat as separate items."""
+    return spelling.name_variants(osm.distinct_names(Inputs(spark, base_dir).pois).select("name"), threshold)

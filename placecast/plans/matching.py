@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, areas, covisits, fixes, osm, spatial, visits
+from ..operators import approx, areas, companions, covisits, fixes, osm, spatial, visits
 from ..sources import ranges
 from ..sources.stages import cut_lineage, materialize, new_run_dir
 from .catalog import CATALOG_SQL, EXPLODE_WAY_MEMBERS_SQL, POI_NODES_SQL, poi_columns_sql
@@ -155,6 +155,20 @@ e AS (
 SELECT w.way_id, w.name, count(i.fix_id) AS visits, count(DISTINCT i.device_id) AS n_devices FROM w LEFT JOIN i USING (way_id) GROUP BY ALL
 """
 
+PHONES_TOGETHER_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT device_id, date_trunc('minute', {fix_time_sql('timestamp')}) AS minute, fix_lat, fix_lon
+  FROM ({_FIXES_SQL}) WHERE device_id IS NOT NULL AND {fix_time_sql('timestamp')} IS NOT NULL
+), t AS (
+  SELECT a.device_id AS device_a, b.device_id AS device_b, a.minute,
+         bool_or(sqrt((a.fix_lat - b.fix_lat) * (a.fix_lat - b.fix_lat) + (a.fix_lon - b.fix_lon) * (a.fix_lon - b.fix_lon)) <= 0.0005) AS near
+  FROM f a JOIN f b ON a.minute = b.minute AND a.device_id < b.device_id GROUP BY ALL
+)
+SELECT device_a, device_b, count(*) AS minutes_shared, count(*) FILTER (near) AS minutes_together,
+       count(*) FILTER (near) / count(*) AS share
+FROM t GROUP BY ALL HAVING count(*) FILTER (near) > 0
+"""
+
 
 # ----------------------------------------------------------------------------- jobs
 
@@ -278,6 +292,11 @@ def area_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas.count_visits(inp.flat_points, cut_lineage(areas.outlines(inp.ways, inp.raw_nodes), "outlines"))
 
 
+def phones_together(spark: SparkSession, base_dir: str, radius: float = companions.RADIUS) -> DataFrame:
+    """Pairs of phones that are close at the same time, such as two phones of one person, whose visits count twice."""
+    return companions.travel_together(Inputs(spark, base_dir).flat_points, radius)
+
+
 def covisited_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each place name, the names whose visitors overlap most with its own."""
     return covisits.covisited_names(Inputs(spark, base_dir).visits, k)
