@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from .stages import write_table
 
@@ -35,12 +36,19 @@ def write_ranges(df: DataFrame, path: str, key: str, n: int = 16) -> DataFrame:
         F.min(key).alias("min_key"), F.max(key).alias("max_key"), F.count(F.lit(1)).alias("n_rows")
     )
     write_table(summary.coalesce(1), f"{path}/ranges")
+    # An empty table has no range and so no file to tell its columns.
+    write_table(df.limit(0), f"{path}/columns")
     return spark.read.parquet(f"{path}/ranges")
 
 
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    columns = spark.read.parquet(f"{path}/columns").schema
+    return spark.read.schema(columns.add(_RANGE, IntegerType())).parquet(f"{path}/rows")
+
+
 def read_ranges(spark: SparkSession, path: str) -> DataFrame:
     """The whole table, with the columns it was written with."""
-    return spark.read.parquet(f"{path}/rows").drop(_RANGE)
+    return _rows(spark, path).drop(_RANGE)
 
 
 def read_keys(spark: SparkSession, path: str, key: str, low: int, high: int) -> DataFrame:
@@ -48,4 +56,4 @@ def read_keys(spark: SparkSession, path: str, key: str, low: int, high: int) ->
     hit = spark.read.parquet(f"{path}/ranges").where((F.col("max_key") >= low) & (F.col("min_key") <= high))
     first, last = hit.agg(F.min(_RANGE), F.max(_RANGE)).first()
     inside = F.col(_RANGE).between(first, last) if first is not None else F.lit(False)
-    return spark.read.parquet(f"{path}/rows").where(inside & F.col(key).between(low, high)).drop(_RANGE)
+    return _rows(spark, path).where(inside & F.col(key).between(low, high)).drop(_RANGE)

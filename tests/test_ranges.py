@@ -38,6 +38,8 @@ def test_reads_by_key_open_only_files_of_their_range(spark, scratch):
 def test_tables_without_rows_or_keys(spark, scratch):
     empty = spark.createDataFrame([], "k long")
     assert ranges.write_ranges(empty, f"{scratch}/empty", "k").count() == 0
+    back = ranges.read_ranges(spark, f"{scratch}/empty")
+    assert back.schema == empty.schema and back.isEmpty() and ranges.read_keys(spark, f"{scratch}/empty", "k", 0, 9).isEmpty()
     nulls = spark.createDataFrame([(None,), (None,)], "k long")
     assert [tuple(r) for r in ranges.write_ranges(nulls, f"{scratch}/nulls", "k").collect()] == [(0, None, None, 2)]
 
