@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placecast.llm import contamination, near_duplicates, packing, quality, repeated_text
 from placecast.llm.common import read
-from placecast.sources.stages import cut_lineage
+from placecast.sources.stages import is_complete, materialize, new_run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -51,9 +51,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents; returns the training batches."""
+def run(spark: SparkSession, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; returns the training batches.
+
+    Each stage's table is kept in ``workdir`` under the stage's name, and a run after a stop goes on from there.
+    Batches refer to the texts in ``benchmark-decontamination``, the cleaned documents.
+    """
+    workdir = workdir or new_run_dir(spark, "corpus")
     docs = read(spark, base_dir, "documents")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        path = f"{workdir}/{name.replace(' ', '-')}"
+        docs = spark.read.parquet(path) if is_complete(spark, path) else materialize(stage(spark, docs, base_dir), path)
     return docs
