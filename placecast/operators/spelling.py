@@ -8,14 +8,19 @@ only names that share one of their first few groups, rarest first, are compared.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
 
+# The plain form is made in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
