@@ -14,6 +14,8 @@ loss of an executor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +97,35 @@ def previous_in_group(df: DataFrame, group_cols, order_cols, value: str, out: st
         joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_local")))
         .drop("_carry", "_local", "_rn", _PID)
     )
+
+
+def with_sections(
+    df: DataFrame, group_cols, order_cols, begins: dict[str, Callable[[Column], Column]], num_partitions=None
+) -> DataFrame:
+    """Cut each group, taken in order, into sections; each row gets the order values of its section's first row.
+
+    ``begins`` maps an output column to a function that tells from the row before (a struct
+    of all columns) whether the current row begins a new section.  The first row of a group always does.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    c = _chunked(df, group_cols, order_cols, num_partitions)
+    order, row = F.struct(*order_cols), F.struct(*df.columns)
+    local_w = Window.partitionBy(_PID, *group_cols).orderBy(*order_cols)
+    over_chunks = Window.partitionBy(*group_cols).orderBy(_PID)
+    lasts = c.groupBy(_PID, *group_cols).agg(F.max_by(row, order).alias("_last"))
+    lasts = lasts.withColumn("_carry", F.lag("_last").over(over_chunks)).select(_PID, *group_cols, "_carry")
+    rows = _attach_carry(c.withColumn("_local", F.lag(row).over(local_w)), lasts, group_cols)
+    rows = rows.withColumn("_before", F.coalesce("_local", "_carry")).drop("_carry", "_local")
+    for name, begin in begins.items():
+        rows = rows.withColumn(name, F.when(F.col("_before").isNull() | begin(F.col("_before")), order))
+    rows = rows.drop("_before")
+
+    # A chunk goes on with the section that the chunks before it left open.
+    opened = rows.groupBy(_PID, *group_cols).agg(F.struct(*[F.max(name).alias(name) for name in begins]).alias("_open"))
+    earlier = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*[F.max(f"_open.{name}").over(earlier).alias(name) for name in begins])
+    joined = _attach_carry(rows, opened.select(_PID, *group_cols, carry.alias("_carry")), group_cols)
+    # Rows with equal order values share their section, whichever of them began it.
+    so_far = local_w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sections = [F.coalesce(F.max(name).over(so_far), F.col(f"_carry.{name}")).alias(name) for name in begins]
+    return joined.select(*df.columns, *sections)

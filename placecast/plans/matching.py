@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, areas, companions, covisits, fixes, osm, spatial, visits
+from ..functions.geo import parse_fix_time
+from ..operators import approx, areas, companions, covisits, fixes, osm, spatial, stops, visits
 from ..sources import ranges
 from ..sources.stages import cut_lineage, materialize, new_run_dir
 from .catalog import CATALOG_SQL, EXPLODE_WAY_MEMBERS_SQL, POI_NODES_SQL, poi_columns_sql
@@ -297,6 +298,13 @@ def phones_together(spark: SparkSession, base_dir: str, radius: float = companio
     return companions.travel_together(Inputs(spark, base_dir).flat_points, radius)
 
 
+def phone_stops(spark: SparkSession, base_dir: str, radius: float = stops.RADIUS, gap_seconds: int = stops.GAP_SECONDS,
+                stay_seconds: int = stops.STAY_SECONDS) -> DataFrame:
+    """Where and when each phone stayed in one spot, whether or not the map has a place there."""
+    fixes_in_time = Inputs(spark, base_dir).flat_points.withColumn("fix_time", parse_fix_time("timestamp"))
+    return stops.find_stops(fixes_in_time, radius, gap_seconds, stay_seconds).drop("n_marked")
+
+
 def covisited_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each place name, the names whose visitors overlap most with its own."""
     return covisits.covisited_names(Inputs(spark, base_dir).visits, k)
