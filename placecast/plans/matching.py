@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import parse_fix_time
-from ..operators import approx, areas, companions, covisits, fixes, osm, spatial, stops, visits
+from ..operators import approx, areas, companions, covisits, fixes, osm, spatial, spots, stops, visits
 from ..sources import ranges
 from ..sources.stages import cut_lineage, materialize, new_run_dir
 from .catalog import CATALOG_SQL, EXPLODE_WAY_MEMBERS_SQL, POI_NODES_SQL, poi_columns_sql
@@ -298,11 +298,22 @@ def phones_together(spark: SparkSession, base_dir: str, radius: float = companio
     return companions.travel_together(Inputs(spark, base_dir).flat_points, radius)
 
 
+def _timed_points(inp: Inputs) -> DataFrame:
+    return inp.flat_points.withColumn("fix_time", parse_fix_time("timestamp"))
+
+
 def phone_stops(spark: SparkSession, base_dir: str, radius: float = stops.RADIUS, gap_seconds: int = stops.GAP_SECONDS,
                 stay_seconds: int = stops.STAY_SECONDS) -> DataFrame:
     """Where and when each phone stayed in one spot, whether or not the map has a place there."""
-    fixes_in_time = Inputs(spark, base_dir).flat_points.withColumn("fix_time", parse_fix_time("timestamp"))
-    return stops.find_stops(fixes_in_time, radius, gap_seconds, stay_seconds).drop("n_marked")
+    return stops.find_stops(_timed_points(Inputs(spark, base_dir)), radius, gap_seconds, stay_seconds).drop("n_marked")
+
+
+def unnamed_places(spark: SparkSession, base_dir: str, radius: float = stops.RADIUS, min_devices: int = 2) -> DataFrame:
+    """Spots where several phones stop although most of their fixes are no visit to a known place: candidates for the map."""
+    inp = Inputs(spark, base_dir)
+    visited = inp.visits.select("fix_id", F.lit(True).alias("visited")).distinct()
+    found = stops.find_stops(_timed_points(inp).join(visited, "fix_id", "left"), radius, marked=F.col("visited"))
+    return spots.busy_spots(found.where(F.col("n_marked") * 2 < F.col("n_fixes")), radius, min_devices)
 
 
 def covisited_places(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
