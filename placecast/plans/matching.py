@@ -181,10 +181,14 @@ def preprocess_job(spark: SparkSession, base_dir: str, workdir: str, reuse: bool
     always read first, so a missing input fails the job instead of silently
     reusing stale stages.
     """
-    inp = Inputs(spark, base_dir)
-    raw_nodes, raw_ways, raw_fixes = inp.raw_nodes, inp.raw_ways, inp.raw_fixes
-    nodes = materialize(osm.normalize_nodes(raw_nodes), f"{workdir}/nodes", reuse)
-    members = materialize(osm.poi_way_members(osm.normalize_ways(raw_ways)), f"{workdir}/way_members", reuse)
+    return preprocess(Inputs(spark, base_dir), workdir, reuse)
+
+
+def preprocess(inp: Inputs, workdir: str, reuse: bool = True) -> DataFrame:
+    """``preprocess_job`` over given inputs."""
+    map_nodes, members, raw_fixes = inp.nodes, inp.members, inp.raw_fixes
+    nodes = materialize(map_nodes, f"{workdir}/nodes", reuse)
+    members = materialize(members, f"{workdir}/way_members", reuse)
     pois = osm.poi_nodes(nodes)
     catalog = materialize(osm.catalog(pois, members), f"{workdir}/catalog", reuse)
     located = materialize(fixes.fix_points(raw_fixes), f"{workdir}/fixes", reuse)

@@ -72,15 +72,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Inputs up to this size are spread over at most SPREAD_PARTS tasks; larger ones are read as they are stored.
+SPREAD_BYTES, SPREAD_PARTS = 256 << 20, 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has cores.
+    """Spread a small input that scans as fewer partitions than the cluster has cores.
 
-    A small or unsplittable file (one Parquet row group) is read by one task;
-    parsing and matching would then run on one core.  Large inputs already
-    have many partitions and pass through unchanged.
+    A small file with one Parquet row group is read by one task; parsing and
+    matching would then run on one core.  An input of more than SPREAD_BYTES is never shuffled for this.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target:
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTS)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= SPREAD_BYTES and df._jdf.rdd().getNumPartitions() < target:
         return df.repartition(target)
     return df
 
