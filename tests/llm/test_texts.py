@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from placecast.llm import common, contamination, licenses, near_duplicates, packing, quality, repeated_text, token_counts
 
@@ -37,6 +38,11 @@ def test_membership_filter_has_every_key(spark):
     assert common.may_contain(table, common.mix(np.arange(10_000, dtype=np.uint64))).mean() < 0.01
 
 
+def test_membership_filter_grows_with_its_keys(spark):
+    table = common.membership_filter(spark.range(12_000_000).select(F.xxhash64("id").alias("k")), "k")
+    assert common.may_contain(table, common.mix(np.arange(10_000, dtype=np.uint64))).mean() < 0.1
+
+
 def test_token_counts_equal_the_library(spark):
     import sentencepiece
 
