@@ -86,8 +86,13 @@ DEDUPE_OUTPUT = T.StructType([
     *[T.StructField(f, T.StringType()) for f in RAW_FIELDS],
     T.StructField("received_at", T.TimestampType()),
 ])
-# Runs of copies that follow each other within the window: their first and last times in microseconds.
-DEDUPE_STATE = T.StructType([T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])
+# Runs of copies that follow each other within the window: the fix, its run's first and last times in microseconds and when it was last read.
+DEDUPE_STATE = T.StructType([
+    T.StructField("fixes", T.ArrayType(T.StringType())),
+    *[T.StructField(f, T.ArrayType(T.LongType())) for f in ("starts", "ends", "read_at")],
+])
+# Copies have the same fix time, so a group holds an hour's fixes; its parts keep many fixes with the same odd time apart.
+HOUR_TEXT, HOUR_PARTS = len("2026-01-01 00"), 4
 
 
 def first_of_runs(times: list[int], starts: list[int], ends: list[int], window: int) -> list[bool]:
@@ -109,6 +114,10 @@ def first_of_runs(times: list[int], starts: list[int], ends: list[int], window:
     return keep
 
 
+def _micros(times: pd.Series) -> list[int]:
+    return times.astype("datetime64[us]").astype("int64").tolist()
+
+
 def _dedupe_group(window: pd.Timedelta):
     micros = window // pd.Timedelta(microseconds=1)
 
@@ -117,12 +126,22 @@ def _dedupe_group(window: pd.Timedelta):
             state.remove()
             return
         rows = pd.concat([*pdfs]).sort_values(["received_at", "batch_id", "position"], kind="stable")
-        starts, ends = map(list, state.get) if state.exists else ([], [])
-        times = rows["received_at"].astype("datetime64[us]").astype("int64").tolist()
-        keep = first_of_runs(times, starts, ends, micros)
-        state.update((starts, ends))
-        # Copies received within the window of each other are read within about as long.
-        state.setTimeoutTimestamp(int(rows["read_at"].max().timestamp() * 1000) + 2 * micros // 1000 + 1)
+        now = max(_micros(rows["read_at"]))
+        runs = {}
+        for fix, start, end, read_at in zip(*state.get) if state.exists else ():
+            # Copies received within the window of each other are read within about as long.
+            if now - read_at <= 2 * micros:
+                starts, ends, _ = runs.setdefault(fix, ([], [], read_at))
+                starts.append(start)
+                ends.append(end)
+        keep = []
+        for fix, time in zip(rows["fix"], _micros(rows["received_at"])):
+            starts, ends, _ = runs.get(fix, ([], [], now))
+            keep += first_of_runs([time], starts, ends, micros)
+            runs[fix] = starts, ends, now
+        kept = [(fix, *run, read_at) for fix, (starts, ends, read_at) in runs.items() for run in zip(starts, ends)]
+        state.update(tuple(map(list, zip(*kept))))
+        state.setTimeoutTimestamp((now + 2 * micros) // 1000 + 1)
         yield rows.loc[keep, [f.name for f in DEDUPE_OUTPUT.fields]]
 
     return fn
@@ -138,8 +157,9 @@ def dedupe_redelivery(fixes: DataFrame, window: str = "24 hours") -> DataFrame:
     """
     # The clock of the reading stream ages the state; by it no row is late.
     keyed = fixes.select("batch_id", "position", *RAW_FIELDS, "received_at", F.current_timestamp().alias("read_at"))
-    keyed = keyed.withWatermark("read_at", "1 minute")
-    return keyed.groupBy(*RAW_FIELDS).applyInPandasWithState(
+    keyed = keyed.withWatermark("read_at", "1 minute").withColumn("fix", F.md5(F.to_json(F.struct(*RAW_FIELDS))))
+    hour, part = F.substring("timestamp", 1, HOUR_TEXT), F.pmod(F.xxhash64(*RAW_FIELDS), F.lit(HOUR_PARTS))
+    return keyed.withColumn("hour", hour).withColumn("part", part).groupBy("hour", "part").applyInPandasWithState(
         _dedupe_group(pd.Timedelta(window)), DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 

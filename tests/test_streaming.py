@@ -58,6 +58,21 @@ def test_dedupe_within_window(spark, scratch):
     assert kept == [(1, 0), (1, 1), (2, 2)]
 
 
+def test_dedupe_state_has_few_groups_however_many_fixes(spark, scratch):
+    n = 3000
+    fixes = spark.range(2 * n).selectExpr(
+        "id AS batch_id", "0 AS position", f"string(id % {n}) AS latitude", "'1' AS longitude", "'2026-01-01 00:00:00Z' AS timestamp",
+        "'1' AS accuracy", "string(null) AS altitude", f"timestamp_seconds(id div {n} * 3600) AS received_at",
+    )
+    fixes.write.parquet(f"{scratch}/fixes")
+    stream = spark.readStream.schema(fixes.schema).parquet(f"{scratch}/fixes")
+    q = (stream_ingest.dedupe_redelivery(stream).writeStream.format("parquet")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/dd"))
+    q.awaitTermination()
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/dd").collect()) == list(range(n))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress) <= stream_ingest.HOUR_PARTS
+
+
 def test_one_file_and_a_folder_stream_alike_and_large_batches_have_distinct_keys(spark, scratch):
     many = "[" + ",".join([A] * 70_000) + "]"
     rows = [(1, 5, T0, many), (2, 5, T0, f"[{A}, {B}]")]
