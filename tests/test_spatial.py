@@ -137,3 +137,21 @@ def test_remote_queries_keep_few_places(spark):
     for ground in (False, True):
         kept = spatial._near_cells(far, index, "qlat", "qlon", ground=ground).select(F.size("_near")).collect()
         assert len(kept) == 2 and max(r[0] for r in kept) <= 5
+
+
+def test_few_lines_are_measured_where_a_cell_has_many_places(spark, monkeypatch):
+    rng = random.Random(11)
+    places = [(i, 51.75 + rng.uniform(0, 0.001), 19.45 + rng.uniform(0, 0.001)) for i in range(300)]
+    fixes = [(51.75 + rng.uniform(0, 0.001), 19.45 + rng.uniform(0, 0.001)) for _ in range(100)]
+    index = spatial.index_points(spark.createDataFrame(places, "id long, lat double, lon double"), "id", "lat", "lon")
+    measure, measured = spatial.with_ground_metres, []
+
+    def counted(pairs, *args):
+        measured.append(pairs.count())
+        return measure(pairs, *args)
+
+    monkeypatch.setattr(spatial, "with_ground_metres", counted)
+    found = spatial.nearest_by_ground(spark.createDataFrame(fixes, "a double, b double"), index, "a", "b").collect()
+    metres = lambda a, b, c, d: float(vincenty_numpy(*(np.array([x]) for x in (a, b, c, d)))[0])
+    assert {(r.a, r.b): r._pid for r in found} == {f: min(places, key=lambda p: metres(*f, *p[1:]))[0] for f in fixes}
+    assert measured[0] < 150
