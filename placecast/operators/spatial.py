@@ -17,6 +17,7 @@ level-L cell of a point is its level-0 cell shifted right by ``2L`` bits.
   with their summaries (bounding box and one representative point) and drops
   those that cannot hold a nearest point of any query in the cell.  What is left
   is a short list of points per cell, from which every query takes its nearest.
+  For planar distance, cells with many points are split, so that lists stay short.
 
 A query never meets every point, a position shared by a large share of all rows
 is searched once, and query rows are only joined with their cell's list.
@@ -30,6 +31,7 @@ pruning exact as well.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +44,9 @@ FINEST_BITS = 10  # level-0 cells are 2**-10 degrees wide
 TOP_LEVEL = 10  # level-10 cells are 2**10 degrees wide
 BROADCAST_MAX_ROWS = 2_000_000  # summary or point tables up to this many rows are broadcast
 FIRST_CELLS = 16  # a search begins at the finest level where no group has more cells
+SPLIT = 4  # a cell of queries with a long list is split into so many parts each way
+SPLITS = 2  # as often as this: down to about 7 m
+LONG_LIST = 12  # lists of more points are split
 COARSE_LEVEL = 5  # from this level on, the whole world has fewer than 90,000 cells
 TIE_TOLERANCE_M = 0.001  # ground distances this close to the minimum count as tied
 MOST_TO_LEAST = EARTH_RADIUS_MAX / EARTH_RADIUS_MIN * (1 + 1e-8)  # a ground distance is at most this many times its lower bound
@@ -129,7 +134,7 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
     pts = pts.withColumn("_cx", lat_cell("_plat")).withColumn("_cy", lon_cell("_plon"))
     pts = cut_lineage(pts.withColumn("_pcx", F.shiftright("_cx", 2)).withColumn("_pcy", F.shiftright("_cy", 2)), "points")
     n = pts.count()
-    levels = pts.select("*", F.explode(F.sequence(F.lit(1), F.lit(TOP_LEVEL - 1))).alias("_lvl"))
+    levels = pts.select("*", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL - 1))).alias("_lvl"))
     summaries = (
         levels.groupBy(*group_cols, "_lvl", at_level(F.col("_cx"), F.col("_lvl")).alias("_cx"),
                        at_level(F.col("_cy"), F.col("_lvl")).alias("_cy"))
@@ -150,7 +155,8 @@ def index_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols=())
     small = n * TOP_LEVEL <= BROADCAST_MAX_ROWS
     # One number for each level.
     widest = summaries.groupBy("_lvl", *group_cols).count().groupBy("_lvl").agg(F.max("count").alias("n")).where(F.col("n") <= FIRST_CELLS)
-    start = widest.agg(F.min("_lvl")).first()[0] or TOP_LEVEL - 1
+    start = widest.agg(F.min("_lvl")).first()[0]
+    start = TOP_LEVEL - 1 if start is None else start
     return PointIndex(pts, summaries, group_cols, small, start if small else max(start, COARSE_LEVEL))
 
 
@@ -167,11 +173,59 @@ def list_points(points: DataFrame, pid: str, lat: str, lon: str, group_cols) ->
     return PointLists(points.groupBy(*group_cols).agg(F.collect_set(point).alias("_near")), list(group_cols))
 
 
-def _candidates(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str, **search) -> tuple[DataFrame, list[str]]:
-    """A list ``_near`` of points for every query, and the columns that queries are joined to it by."""
+def _candidates(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str, ground: bool = False,
+                approx_ratio: float = 1.0) -> tuple[DataFrame, list[str], Column]:
+    """A table with points for every query, the columns that queries are joined to it by, and the list of a joined query."""
     if isinstance(index, PointLists):
-        return index.near, index.group_cols
-    return cut_lineage(_near_cells(queries, index, q_lat, q_lon, **search), "near"), [*index.group_cols, "_kx", "_ky"]
+        return index.near, index.group_cols, F.col("_near")
+    by = [*index.group_cols, "_kx", "_ky"]
+    near = _near_cells(queries, index, q_lat, q_lon, ground, approx_ratio)
+    if ground:
+        return cut_lineage(near, "near"), by, F.col("_near")
+    width = 2.0**-FINEST_BITS
+    lists = _split(F.col("_near"), F.col("_kx") * width, F.col("_ky") * width, width)
+    return cut_lineage(near.select(*by, lists.alias("_near")), "near"), by, _list_of_part(q_lat, q_lon)
+
+
+def _split(near: Column, lat: Column, lon: Column, width: float, splits: int = SPLITS) -> Column:
+    """The points ``near`` a square of ``width`` degrees around (lat, lon), as lists for its parts.
+
+    A long list becomes SPLIT * SPLIT lists, each with every point that may be
+    nearest in degrees to a position in that part; a short one stays alone.  The
+    lists are split again ``splits`` times in all, so they are nested as deep.
+    """
+    if splits == 0:
+        return near
+    part = width / SPLIT
+    middles = [(i + 0.5) * part - width / 2 for i in range(SPLIT)]
+
+    def lists_of(middle: Column) -> Column:
+        distance = lambda p: planar_dist(middle["lat"], middle["lon"], p["_plat"], p["_plon"])
+        # As in the search: the nearest point of any position in the part is at most its diagonal farther than that of the middle.
+        limit = F.array_min(F.transform(near, distance)) * (1 + 1e-12) + (part * math.sqrt(2) + 1e-9)
+        # What stands in a list of one is worked out once, however often it is used.  An unknown distance excludes nothing.
+        kept = F.transform(F.array(limit), lambda most: F.filter(near, lambda p: F.coalesce(distance(p) <= most, F.lit(True))))
+        return F.transform(kept, lambda few: _split(few, middle["lat"], middle["lon"], part, splits - 1))[0]
+
+    parts = F.array(*[F.struct((lat + a).alias("lat"), (lon + o).alias("lon")) for a in middles for o in middles])
+    whole = near
+    for _ in range(splits):
+        whole = F.array(whole)
+    return F.when(F.size(near) > LONG_LIST, F.transform(parts, lists_of)).otherwise(whole)
+
+
+def _list_of_part(q_lat: str, q_lon: str) -> Column:
+    """The list in ``_near``, as nested by ``_split``, of the part that holds a query."""
+    found, before = F.col("_near"), [F.lit(0), F.lit(0)]
+    for split in range(1, SPLITS + 1):
+        parts = SPLIT**split
+        at = []
+        for c, cell, outer in ((q_lat, "_kx", before[0]), (q_lon, "_ky", before[1])):
+            within = (F.col(c).cast("double") * float(2**FINEST_BITS) - F.col(cell) + 0.5) * parts
+            at.append(F.least(F.greatest(F.floor(within).cast("int"), outer * SPLIT), outer * SPLIT + (SPLIT - 1)))
+        place = (at[0] - before[0] * SPLIT) * SPLIT + at[1] - before[1] * SPLIT
+        found, before = F.get(found, F.when(F.size(found) == 1, 0).otherwise(place)), at
+    return found
 
 
 def _box_lower_bound(qlat: Column, qlon: Column) -> Column:
@@ -230,7 +284,7 @@ def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, g
         *key,
         F.lit(None).cast("struct<d:double,lat:double,lon:double>").alias("_w"),
     )
-    for level in range(index.start, 0, -1):
+    for level in range(index.start, -1, -1):
         parent = [] if level == index.start else ["_pcx", "_pcy"]
         j = cand.withColumn("_lvl", F.lit(level)).join(index.level(level), [*g, "_lvl", *parent], "inner")
         j = j.withColumn("_d", distance("_rlat", "_rlon"))
@@ -246,9 +300,10 @@ def _near_cells(queries: DataFrame, index: PointIndex, q_lat: str, q_lon: str, g
         )
         # An unknown ground distance (nearly antipodal) excludes nothing.
         may_hold = F.coalesce(F.col("_lb") * F.lit(approx_ratio) <= limit, F.lit(True)) | holds_witness
-        # The surviving cells become the parents of the next, finer level.
+        # The surviving cells become the parents of the next, finer level, and the last ones those of points.
         cand = j.where(may_hold).select(*key, F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"), "_w")
-    pairs = cand.join(index.point_table(), [*g, "_pcx", "_pcy"], "inner").withColumn("_d", distance("_plat", "_plon"))
+    cand = cand.withColumnsRenamed({"_pcx": "_cx", "_pcy": "_cy"})
+    pairs = cand.join(index.point_table(), [*g, "_cx", "_cy"], "inner").withColumn("_d", distance("_plat", "_plon"))
     pairs = pairs.withColumn("_limit", F.min("_d").over(by_cell) * (1 + 1e-12) + 2 * F.col("_h") + rounding)
     near = pairs.where(F.coalesce(F.col("_d") <= F.col("_limit"), F.lit(True)))
     return near.groupBy(*cell).agg(F.collect_list(F.struct("_pid", "_plat", "_plon")).alias("_near"))
@@ -271,9 +326,9 @@ def nearest(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lo
     the one with the smallest ``_pid``.  With ``approx_ratio`` r > 1 each row gets
     one point within r times its minimum.
     """
-    near, by = _candidates(queries, index, q_lat, q_lon, approx_ratio=approx_ratio)
+    near, by, points = _candidates(queries, index, q_lat, q_lon, approx_ratio=approx_ratio)
     lat, lon = F.col(q_lat).cast("double"), F.col(q_lon).cast("double")
-    measured = F.transform("_near", lambda p: F.struct(
+    measured = F.transform(points, lambda p: F.struct(
         planar_dist(lat, lon, p["_plat"], p["_plon"]).alias("planar_dist"), p["_pid"].alias("_pid"),
         p["_plat"].alias("_plat"), p["_plon"].alias("_plon"),
     ))
@@ -296,10 +351,10 @@ def nearest_by_ground(queries: DataFrame, index: PointIndex | PointLists, q_lat:
     _plat, _plon, planar_dist, metres``; join back on group and position.
     """
     key = [*index.group_cols, q_lat, q_lon]
-    near, by = _candidates(queries, index, q_lat, q_lon, ground=True)
+    near, by, points = _candidates(queries, index, q_lat, q_lon, ground=True)
     positions = queries.select(*key).distinct().select("*", *_query_cell(q_lat, q_lon))
     # The bounds leave little more than the nearest points of a position, however many its cell has to offer.
-    bounded = F.transform("_near", lambda p: F.struct(
+    bounded = F.transform(points, lambda p: F.struct(
         least_metres(q_lat, q_lon, p["_plat"], p["_plon"]).alias("least"), p["_pid"].alias("_pid"), p["_plat"].alias("_plat"), p["_plon"].alias("_plon")
     ))
     most = F.array_min("_bounded")["least"] * F.lit(MOST_TO_LEAST) + F.lit(2 * TIE_TOLERANCE_M)

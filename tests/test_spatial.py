@@ -155,3 +155,23 @@ def test_few_lines_are_measured_where_a_cell_has_many_places(spark, monkeypatch)
     metres = lambda a, b, c, d: float(vincenty_numpy(*(np.array([x]) for x in (a, b, c, d)))[0])
     assert {(r.a, r.b): r._pid for r in found} == {f: min(places, key=lambda p: metres(*f, *p[1:]))[0] for f in fixes}
     assert measured[0] < 150
+
+
+def test_lists_stay_short_where_places_are_dense(spark):
+    rng = random.Random(12)
+    somewhere = lambda: (51.75 + rng.uniform(-0.001, 0.001), 19.45 + rng.uniform(-0.001, 0.001))
+    places = [(i, *somewhere()) for i in range(3000)]
+    places += [(3000 + i, *places[i][1:]) for i in range(20)]  # places at one position tie
+    fixes = [somewhere() for _ in range(300)] + [p[1:] for p in places[:20]]
+    index = spatial.index_points(spark.createDataFrame(places, "id long, lat double, lon double"), "id", "lat", "lon")
+    frame = spark.createDataFrame(fixes, "a double, b double")
+    near, by, points = spatial._candidates(frame, index, "a", "b")
+    sizes = [r[0] for r in frame.select("*", *spatial._query_cell("a", "b")).join(near, by).select(F.size(points)).collect()]
+    assert len(sizes) == len(fixes) and max(sizes) < 150
+    found = {}
+    for r in spatial.nearest(frame, index, "a", "b").collect():
+        found.setdefault((r.a, r.b), set()).add(r._pid)
+    for a, b in fixes:
+        far = {i: math.sqrt((a - x) * (a - x) + (b - y) * (b - y)) for i, x, y in places}
+        least = min(far.values())
+        assert found[(a, b)] == {i for i in far if far[i] == least}
