@@ -14,6 +14,16 @@ def test_number_rule(spark):
     assert [r.v for r in df.collect()] == [1.5, 1e-7, None, None, None, None, None, None, -3.0, 0.5]
 
 
+def test_numbers_are_matched_once_for_each_use(spark):
+    raw = spark.createDataFrame([("1e999", "-1e999", "-0.0", "1e308", "90.5")], "a string, b string, c string, d string, e string")
+    a, b, c, d, e = raw.select(*[numbers.parse_number(x) for x in raw.columns]).first()
+    assert (a, b, str(c), d, e) == (None, None, "-0.0", 1e308, 90.5)
+    assert raw.select(numbers.valid_latitude(numbers.parse_number("a")), numbers.valid_latitude(numbers.parse_number("e"))).first() == (False, False)
+    kept = raw.select(numbers.parse_number("a").alias("x")).where(numbers.valid_latitude("x"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") <= 2  # in the filter and in the result
+
+
 def test_tag_rule_last_entry_wins_and_invalid_entries_drop(spark):
     df = spark.sql(
         "SELECT array(named_struct('key', X'61', 'value', X'31'), named_struct('key', X'62', 'value', X'33'),"
