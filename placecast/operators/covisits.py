@@ -3,7 +3,8 @@
 Names with exactly the same visitors form one class, so only classes are
 compared: names seen by a single busy device, which would all pair with each
 other, are one class.  A device's classes are compared in blocks, so a device
-seen everywhere is spread over many tasks.
+seen everywhere is spread over many tasks.  Pairs of classes are by far the
+largest table, so they hold numbers instead of names, and each pair is counted once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
+from . import ordered
 
 BLOCK = 1000
 
@@ -21,6 +23,22 @@ def _first(df: DataFrame, group: str, order: list, n: int, place: str = "place")
     return ranked.where(F.col(place) <= n)
 
 
+def _shared_devices(seen: DataFrame) -> DataFrame:
+    """Each pair of classes with a common device once (class <= other), with the number of common devices.
+
+    ``seen`` has device_id, class and devices (of the class), each device and class once.
+    """
+    blocks = F.ceil(F.count("class") / BLOCK).cast("int").alias("blocks")
+    seen = seen.join(seen.groupBy("device_id").agg(blocks), "device_id")
+    left = seen.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).drop("blocks")
+    right = seen.select(
+        "device_id", F.col("class").alias("other"), F.col("devices").alias("other_devices"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    )
+    pairs = left.join(right, ["device_id", "block"]).where(F.col("class") <= F.col("other"))
+    return pairs.groupBy("class", "devices", "other", "other_devices").agg(F.count("device_id").alias("shared_devices"))
+
+
 def covisited_names(pairs: DataFrame, k: int = 10) -> DataFrame:
     """For each name, the ``k`` names with the most similar sets of devices (Jaccard), ties to the smaller name.
 
@@ -35,24 +53,23 @@ def covisited_names(pairs: DataFrame, k: int = 10) -> DataFrame:
         F.count("device_id").alias("devices"), F.bit_xor(F.xxhash64("device_id")).alias("mark"),
         F.bit_xor(F.xxhash64(F.lit("other"), "device_id")).alias("other_mark"),
     )
-    classes = sets.groupBy(*visitors).agg(F.min("name").alias("class"))
-    names = cut_lineage(sets.join(classes, visitors).select("name", "class", "devices"), "name-classes")
+    classes = sets.groupBy(*visitors).agg(F.min("name").alias("first_name"))
+    # Numbers in the order of the names, so that ties go the same way.
+    numbered = ordered.dense_index(classes.select("first_name"), ["first_name"], out="class")
+    classes = classes.join(numbered, "first_name")
+    names = cut_lineage(sets.join(classes, visitors).select("name", "first_name", "class", "devices"), "name-classes")
 
-    seen = pairs.join(names.where(F.col("name") == F.col("class")), "name").select("device_id", "class", "devices")
-    blocks = F.ceil(F.count("class") / BLOCK).cast("int").alias("blocks")
-    seen = seen.join(seen.groupBy("device_id").agg(blocks), "device_id")
-    left = seen.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).drop("blocks")
-    right = seen.select(
-        "device_id", F.col("class").alias("other"), F.col("devices").alias("other_devices"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
-    shared = left.join(right, ["device_id", "block"]).groupBy("class", "devices", "other", "other_devices").agg(
-        F.count("device_id").alias("shared_devices")
-    )
+    seen = pairs.join(names.where(F.col("name") == F.col("first_name")), "name").select("device_id", "class", "devices")
+    once = _shared_devices(seen)
+    there = F.struct("class", "other", "shared_devices", "devices", "other_devices")
+    back = F.struct(F.col("other").alias("class"), F.col("class").alias("other"), "shared_devices",
+                    F.col("other_devices").alias("devices"), F.col("devices").alias("other_devices"))
+    shared = once.select(F.inline(F.when(F.col("class") == F.col("other"), F.array(there)).otherwise(F.array(there, back))))
     similarity = F.col("shared_devices") / (F.col("devices") + F.col("other_devices") - F.col("shared_devices"))
     best_first = F.desc("similarity")
     # A name is in its own class, so k + 1 names of each class and k + 1 classes are enough.
     near = _first(shared.withColumn("similarity", similarity), "class", [best_first, "other"], k + 1)
+    names = names.drop("first_name")
     members = _first(names, "class", ["name"], k + 1).select(F.col("class").alias("other"), F.col("name").alias("other_name"))
     listed = _first(near.drop("place").join(members, "other"), "class", [best_first, "other_name"], k + 1)
     lists = listed.groupBy("class").agg(

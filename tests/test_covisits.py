@@ -28,3 +28,11 @@ def test_most_similar_names_equal_brute_force(spark, monkeypatch):
     got = sorted((r.name, r.rank, r.other_name, r.shared_devices, r.similarity) for r in covisits.covisited_names(df, 4).collect())
     assert got == _brute(pairs, 4)
     assert covisits.covisited_names(df.limit(0)).count() == 0
+
+
+def test_each_pair_of_classes_is_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(covisits, "BLOCK", 7)
+    seen = spark.createDataFrame([(d, c, 2) for d in (1, 2) for c in range(20)], "device_id long, class long, devices long")
+    rows = covisits._shared_devices(seen).collect()
+    assert sorted((r["class"], r["other"]) for r in rows) == [(a, b) for a in range(20) for b in range(a, 20)]
+    assert {r.shared_devices for r in rows} == {2}
