@@ -58,3 +58,12 @@ def test_name_variants_equal_brute_force(spark, threshold):
     frame = spark.createDataFrame([(n,) for n in names] + [(None,)], "name string")
     got = [tuple(r) for r in spelling.name_variants(frame, threshold).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_long_names_of_the_same_words_are_told_apart_before_pairs_are_stored(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abdeiklmnorst") for _ in range(rng.randint(4, 8))) for _ in range(40)]
+    names = [" ".join(rng.choice(words) for _ in range(25)) for _ in range(300)]
+    frame = spark.createDataFrame([(n,) for name in names for n in (name, f"{name} x")], "plain string")
+    assert spelling.candidates(spelling.letter_groups(frame), 0.8).count() < 2 * len(names)
+    assert spelling.name_variants(frame.withColumnRenamed("plain", "name")).count() >= len(names)
