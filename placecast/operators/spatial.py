@@ -328,19 +328,15 @@ def nearest(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lo
     """
     near, by, points = _candidates(queries, index, q_lat, q_lon, approx_ratio=approx_ratio)
     lat, lon = F.col(q_lat).cast("double"), F.col(q_lon).cast("double")
-    measured = F.transform(points, lambda p: F.struct(
-        planar_dist(lat, lon, p["_plat"], p["_plon"]).alias("planar_dist"), p["_pid"].alias("_pid"),
-        p["_plat"].alias("_plat"), p["_plon"].alias("_plon"),
-    ))
+    distance = lambda p: planar_dist(lat, lon, p["_plat"], p["_plon"])
     placed = queries.select("*", *_query_cell(q_lat, q_lon)).where(lat.isNotNull() & lon.isNotNull()).join(near, by, "inner")
-    placed = placed.withColumn("_near", measured).withColumn("_best", F.array_min("_near"))
-    if ties and approx_ratio == 1.0:
-        found = F.explode(F.filter("_near", lambda p: p["planar_dist"] == F.col("_best.planar_dist")))
-    else:
-        found = F.col("_best")
-    return placed.select(*queries.columns, found.alias("_p")).select(
-        *queries.columns, "_p._pid", "_p._plat", "_p._plon", "_p.planar_dist"
-    )
+    # Each query takes its own short list along, not those of the whole cell.
+    placed = placed.select(*queries.columns, points.alias("_points")).withColumn("_least", F.array_min(F.transform("_points", distance)))
+    tied = F.transform(F.filter("_points", lambda p: distance(p) == F.col("_least")), lambda p: F.struct(
+        p["_pid"].alias("_pid"), p["_plat"].alias("_plat"), p["_plon"].alias("_plon"), F.col("_least").alias("planar_dist"),
+    ))
+    found = F.explode(tied) if ties and approx_ratio == 1.0 else F.array_min(tied)
+    return placed.select(*queries.columns, found.alias("_p")).where("_p IS NOT NULL").select(*queries.columns, "_p.*")
 
 
 def nearest_by_ground(queries: DataFrame, index: PointIndex | PointLists, q_lat: str, q_lon: str) -> DataFrame:

@@ -175,3 +175,12 @@ def test_lists_stay_short_where_places_are_dense(spark):
         far = {i: math.sqrt((a - x) * (a - x) + (b - y) * (b - y)) for i, x, y in places}
         least = min(far.values())
         assert found[(a, b)] == {i for i in far if far[i] == least}
+
+
+def test_queries_are_compared_without_the_lists_of_their_whole_cell(spark):
+    rnd = random.Random(5)
+    index = spatial.index_points(spark.createDataFrame(_points(rnd, 50), "pid long, lat double, lon double"), "pid", "lat", "lon")
+    queries = spark.createDataFrame([p[1:] for p in _points(rnd, 20)], "qlat double, qlon double")
+    plan = spatial.nearest(queries, index, "qlat", "qlon")._jdf.queryExecution().optimizedPlan().toString()
+    compared = [line for line in plan.splitlines() if "lambdafunction" in line]
+    assert compared and not any("_near#" in line for line in compared)
