@@ -50,13 +50,18 @@ class Inputs:
     def pois(self) -> DataFrame:
         return osm.poi_nodes(self.nodes)
 
+    @cached_property
+    def places(self) -> DataFrame:
+        """``pois``, written once per run for reports that read them several times."""
+        return cut_lineage(self.pois, "places")
+
     @cached_property
     def members(self) -> DataFrame:
         return osm.poi_way_members(self.ways)
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return osm.catalog(self.pois, self.members)
+        return osm.catalog(self.places, self.members)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -64,11 +69,12 @@ class Inputs:
 
     @cached_property
     def flat_points(self) -> DataFrame:
-        return fixes.flat_points(self.points)
+        """Clean fixes, written once per run: matching reads them twice, and parsing their texts takes longer than that."""
+        return cut_lineage(fixes.flat_points(self.points), "fixes")
 
     @cached_property
     def place_index(self):
-        return visits.place_index(self.pois)
+        return visits.place_index(self.places)
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -79,7 +85,7 @@ class Inputs:
     @cached_property
     def node_visits(self) -> DataFrame:
         """Visits against the place nodes only (no way repeats)."""
-        return visits.detect(self.flat_points, self.pois, index=self.place_index)
+        return visits.detect(self.flat_points, self.places, index=self.place_index)
 
     @cached_property
     def visit_counts(self) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from placecast.plans import fix_store, matching
+from placecast.plans.inputs import Inputs
 from placecast.sources.stages import StageExistsError, scratch_tables
 
 from .fixtures import write_inputs
@@ -44,3 +45,11 @@ def test_scratch_tables_are_removed_with_their_block(spark):
         folder = os.path.dirname(os.path.dirname(stored.inputFiles()[0].removeprefix("file:")))
         assert os.path.isdir(folder)
     assert not os.path.exists(folder)
+
+
+def test_fixes_and_places_are_parsed_once_for_a_run(spark, tmp_path):
+    base = write_inputs(spark, str(tmp_path))
+    inputs = Inputs(spark, base)
+    for table, rows in ((inputs.flat_points, 6), (inputs.places, 6)):
+        assert table.count() == rows
+        assert not any(base in file for file in table.inputFiles())
