@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.stages import cut_lineage
 from .common import LETTERS, may_contain, membership_filter, mix, read, utf8, with_row_key, word_ids
 
 #: Compared words: this many in a row, of which MIN_EQUAL must agree.
@@ -133,4 +134,6 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item; each row is judged by its own text, whatever its doc_id."""
     rows = with_row_key(docs)
-    return rows.join(find_leaks(rows, benchmark, "_row").select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    # Stored first: its size is known then, and the texts aren't shuffled to be joined with a few rows.
+    leaks = cut_lineage(find_leaks(rows, benchmark, "_row").select("_row").distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)

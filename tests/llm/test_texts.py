@@ -167,6 +167,15 @@ def test_leaks_name_every_item_of_the_same_words(spark, scratch):
     assert found == {(1, 1, 0, 30), (1, 5, 0, 30), (2, 1, 1, 30), (2, 7, 1, 30), (3, None, 0, 30)}
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_contaminated_rows(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    docs = documents(spark, [f"start {item} end", "clean text"])
+    kept = contamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert kept.count() == 1
+
+
 def test_contaminated_rows_go_whatever_their_id(spark):
     item, clean = prose(44, 30), prose(45, 60)
     docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
