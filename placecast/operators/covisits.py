Count pairs of place names where two blocks meet in covisited_places

Symptom: covisited_places spilled to disk once phones had visited many names.
Evidence: The join by device is small, so it ran in few tasks, but each task made and counted a large share of all pairs and then sent them on. On six shifted copies of the visits in 0.08 GB of tables, the join spilled 1122 MB and one task held 929 MB.
Fix: Names are dealt into blocks, more of them the more pairs there are. The names of each device are sent to the tasks of two blocks, which make and count their pairs there. Pairs are no longer shuffled.
Effect: at 1 GB of input CPU 1866 -> 1811 s, shuffle 5.59 -> 4.42 GB, spill 1.09 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 1351 -> 348 MB; at 6 GB of input CPU 8634 -> 8237 s, shuffle 41.77 -> 39.37 GB, spill 8.35 -> 3.89 GB, read 17.37 -> 17.37 GB, longest task 213 -> 43 s, peak JVM execution memory of a task 1678 -> 990 MB; with hot keys, at 1 GB of input CPU 2972 -> 2049 s, shuffle 6.36 -> 4.46 GB, spill 2.16 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 144 -> 22 s, peak JVM execution memory of a task 1851 -> 348 MB.

@@ -2,20 +2,24 @@
 
 Names with exactly the same visitors form one class, so only classes are
 compared: names seen by a single busy device, which would all pair with each
-other, are one class.  A device's classes are compared in blocks, so a device
-seen everywhere is spread over many tasks.  Pairs of classes are by far the
-largest table, so they hold numbers instead of names, and each pair is counted once.
+other, are one class.  Pairs of classes are by far the largest table, so they
+hold numbers instead of names, and each pair is counted once.  Classes are dealt
+into blocks, and each task counts the pairs of two blocks over all devices.  There
+are more blocks the more pairs there are, so a task never holds many at a time,
+and a device seen everywhere is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.stages import cut_lineage
 from . import ordered
 
-BLOCK = 1000
+BLOCK = 500  # two blocks make about BLOCK * BLOCK pairs
 
 
 def _first(df: DataFrame, group: str, order: list, n: int, place: str = "place") -> DataFrame:
@@ -28,15 +32,24 @@ def _shared_devices(seen: DataFrame) -> DataFrame:
 
     ``seen`` has device_id, class and devices (of the class), each device and class once.
     """
-    blocks = F.ceil(F.count("class") / BLOCK).cast("int").alias("blocks")
-    seen = seen.join(seen.groupBy("device_id").agg(blocks), "device_id")
-    left = seen.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).drop("blocks")
-    right = seen.select(
-        "device_id", F.col("class").alias("other"), F.col("devices").alias("other_devices"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    n = F.count("class").cast("double")
+    pairs = seen.groupBy("device_id").agg((n * n).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    blocks = max(1, math.ceil(math.sqrt(pairs) / BLOCK))
+    block = F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int").alias("block")
+    left = seen.groupBy("device_id", block).agg(F.collect_list(F.struct("class", "devices")).alias("classes"))
+    right = left.select("device_id", F.col("block").alias("other_block"), F.col("classes").alias("others"))
+    met = left.join(right, "device_id").where("block <= other_block").repartition(blocks * (blocks + 1) // 2, "block", "other_block")
+
+    # Two blocks meet in one task, so their pairs are made and counted there without being sent.
+    both = ["block", "other_block"]
+    pairs = met.select(*both, "others", F.inline("classes")).select(
+        *both, "class", "devices", F.inline("others").alias("other", "other_devices")
     )
-    pairs = left.join(right, ["device_id", "block"]).where(F.col("class") <= F.col("other"))
-    return pairs.groupBy("class", "devices", "other", "other_devices").agg(F.count("device_id").alias("shared_devices"))
+    in_order = F.col("class") <= F.col("other")
+    pairs = pairs.where(in_order | (F.col("block") < F.col("other_block")))
+    counted = pairs.groupBy(*both, "class", "devices", "other", "other_devices").agg(F.count(F.lit(1)).alias("shared_devices"))
+    turned = {"class": "other", "devices": "other_devices", "other": "class", "other_devices": "devices"}
+    return counted.select(*[F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in turned.items()], "shared_devices")
 
 
 def covisited_names(pairs: DataFrame, k: int = 10) -> DataFrame:

@@ -36,3 +36,14 @@ def test_each_pair_of_classes_is_counted_once(spark, monkeypatch):
     rows = covisits._shared_devices(seen).collect()
     assert sorted((r["class"], r["other"]) for r in rows) == [(a, b) for a in range(20) for b in range(a, 20)]
     assert {r.shared_devices for r in rows} == {2}
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(covisits, "BLOCK", 7)
+
+    def tasks(n):
+        seen = spark.createDataFrame([(d, c, 2) for d in (1, 2) for c in range(n)], "device_id long, class long, devices long")
+        return covisits._shared_devices(seen).rdd.getNumPartitions()
+
+    # 2 * n * n pairs make 1, 5 and 9 blocks, and each meets itself and the others.
+    assert [tasks(n) for n in (4, 20, 40)] == [1, 15, 45]
