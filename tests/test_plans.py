@@ -1,5 +1,6 @@
 """Plan shape of the matching path: no fix x place product and no row-at-a-time Python."""
 
+from placecast.plans import serving
 from placecast.plans.inputs import Inputs
 from placecast.operators import visits
 
@@ -19,3 +20,10 @@ def test_scan_prunes_columns(spark, tmp_path):
     inp = Inputs(spark, base)
     plan = inp.raw_fixes.select("id", "device_id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,device_id:bigint>" in plan
+
+
+def test_branches_come_from_the_stored_places(spark, tmp_path, monkeypatch):
+    inp = Inputs(spark, write_inputs(spark, str(tmp_path)))
+    monkeypatch.setattr(serving.recommend, "nearest_branch", lambda requests, pois, *rest: pois)
+    read = serving._placed_stand_in(inp, 5).inputFiles()
+    assert read and not [f for f in read if "osm_nodes" in f]
